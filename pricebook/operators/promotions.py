@@ -152,8 +152,9 @@ def winner_rank() -> Column:
     )
 
 
-def valid_windows(promotions: DataFrame) -> DataFrame:
-    return promotions.filter(_all_not_null(["province", "cspcid", "date_from", "date_to"])
+def valid_windows(promotions: DataFrame, keys=("province", "cspcid")) -> DataFrame:
+    """Windows that can match: key and both dates present, start not after end."""
+    return promotions.filter(_all_not_null([*keys, "date_from", "date_to"])
                              & (F.col("date_from") <= F.col("date_to")))
 
 
@@ -170,7 +171,7 @@ def windows_covering(points: DataFrame, promotions: DataFrame, keys=("province",
     ``between`` keeps true matches only. A hot item's windows spread over its
     buckets, so no single task compares every point with every window.
     """
-    wins = valid_windows(promotions).withColumn(
+    wins = valid_windows(promotions, keys).withColumn(
         "_bucket", F.explode(F.sequence(_bucket(F.col("date_from"), width), _bucket(F.col("date_to"), width))))
     pts = points.withColumn("_bucket", _bucket(F.col(day), width))
     cond = [pts[k] == wins[k] for k in keys] + [pts["_bucket"] == wins["_bucket"],

@@ -6,7 +6,7 @@ all accepted files in one pass, in load order (batch_id, arg_pos, row_num).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook import schemas as S
@@ -205,3 +205,100 @@ def price_refresh_run(spark: SparkSession, base_dir: str, store: TableStore | No
     applied = P.apply_promotions(catalog, conform(store.read("promotions"), S.PROMO_TYPES))
     store.commit("product_catalog", applied.drop("matched"))
     return store.read("product_catalog")
+
+
+# --- single steps of the loads, over all accepted files ------------------------
+
+def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bag union of the stored history and the typed rows of accepted files."""
+    return history_load(spark, base_dir)
+
+
+def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, inputs = _inputs(spark, base_dir)
+    return C.upsert_catalog(t.product_catalog, inputs.price_rows())
+
+
+def promo_update_matched(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, inputs = _inputs(spark, base_dir)
+    return P.update_matched(t.promotions, inputs.promo_rows())
+
+
+def promo_insert_missing(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, inputs = _inputs(spark, base_dir)
+    return P.insert_missing(t.promotions, inputs.promo_rows())
+
+
+def promo_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, inputs = _inputs(spark, base_dir)
+    return P.upsert_promotions(t.promotions, inputs.promo_rows())[0]
+
+
+def promo_upsert_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
+    t, inputs = _inputs(spark, base_dir)
+    return P.upsert_promotions(t.legacy_promotions, inputs.promo_rows("legacy"),
+                               key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)[0]
+
+
+def load_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted workbook: rows parsed, appended, upserted, inserted, updated."""
+    t, inputs = _inputs(spark, base_dir)
+    _, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
+    return load_counts(inputs, counts)
+
+
+def catalog_as_of_run(spark: SparkSession, base_dir: str, cutoff: int | None = None) -> DataFrame:
+    """The catalog as catalog_load leaves it when only runs up to ``cutoff`` exist.
+
+    By default the cutoff is the lower median of the price runs' batch ids.
+    """
+    t = read_tables(spark, base_dir)
+    if cutoff is None:
+        runs = t.workbooks.filter(F.col("kind") == SH.PRICE).select("batch_id").distinct()
+        ranked = runs.withColumn("_pos", F.row_number().over(Window.orderBy("batch_id")))
+        n = runs.count()
+        cutoff = ranked.filter(F.col("_pos") == (n + 1) // 2).first()["batch_id"] if n else None
+    workbooks = t.workbooks.filter(F.col("batch_id") <= F.lit(cutoff)) if cutoff is not None \
+        else t.workbooks.limit(0)
+    inputs = LoadInputs(spark, workbooks, t.sheet_rows)
+    return C.upsert_catalog(t.product_catalog, inputs.price_rows())
+
+
+def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and column, what a catalog load changes in the stored catalog.
+
+    Stored rows are compared with their own updated values (a key stored
+    twice gives each row's changes); new keys list their non-NULL values.
+    Values are text: dates yyyy-MM-dd, decimals with five places.
+    """
+    t, inputs = _inputs(spark, base_dir)
+    cols = S.CATALOG_UPSERT_COLUMNS
+    folded = C.fold_incoming(inputs.price_rows())
+    stored = t.product_catalog.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull())
+    old_new = stored.join(folded, S.CATALOG_KEY, "inner").select(
+        *S.CATALOG_KEY,
+        *[F.struct(F.col(f"`{c}`").cast("string").alias("o"),
+                   F.coalesce(F.col(f"{c}__last"), F.col(f"`{c}`")).cast("string").alias("n")).alias(c)
+          for c in cols])
+    fresh = folded.join(stored.select(*S.CATALOG_KEY).distinct(), S.CATALOG_KEY, "left_anti").select(
+        *S.CATALOG_KEY,
+        *[F.struct(F.lit(None).cast("string").alias("o"),
+                   F.coalesce(F.col(f"{c}__last"), F.col(f"{c}__first")).cast("string").alias("n")).alias(c)
+          for c in cols])
+    both = old_new.unionByName(fresh)
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`.o").alias("old_value"),
+                                         F.col(f"`{c}`.n").alias("new_value")) for c in cols]))
+    return (both.select(*S.CATALOG_KEY, cells.alias("d"))
+            .select(*S.CATALOG_KEY, "d.column", "d.old_value", "d.new_value")
+            .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
+
+
+def null_key_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog rows with an empty item or UPC before and after a full load, per description."""
+    t, inputs = _inputs(spark, base_dir)
+    def null_key(df):
+        return df.filter(F.col("cspcid").isNull() | F.col("pid").isNull()).select("description")
+    stored = null_key(t.product_catalog).select("description", F.lit(1).alias("s"), F.lit(1).alias("a"))
+    added = null_key(inputs.price_rows()).select("description", F.lit(0).alias("s"), F.lit(1).alias("a"))
+    return (stored.unionByName(added).groupBy("description")
+            .agg(F.sum("s").cast("long").alias("n_stored"), F.sum("a").cast("long").alias("n_after")))
