@@ -107,7 +107,8 @@ def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, value
              for v in values]
     info = info.select(*key, "first_file", "n_first", "n_stored", *patch).cache()
 
-    updated_stored = target.join(info.filter(is_stored).select(*key, *[f"{v}__p" for v in values]), key, "left")
+    updated_stored = target.filter(_all_not_null(key)).join(
+        info.filter(is_stored).select(*key, *[f"{v}__p" for v in values]), key, "left")
     updated_stored = updated_stored.select(
         "id", *key, *[F.coalesce(F.col(f"{v}__p"), F.col(v)).alias(v) for v in values])
     untouched = target.filter(_any_null(key)).select(target.columns)
