@@ -142,15 +142,24 @@ def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, value
 
 # --- savings in force ------------------------------------------------------
 
-def winner_rank() -> Column:
+def winner_rank(full: bool = False) -> Column:
     """Ordering whose maximum is the winning window: latest date_from, then
-    earliest date_to, then largest price_diff with NULLs last."""
-    return F.struct(
+    earliest date_to, then largest price_diff with NULLs last.
+
+    With ``full``, windows tied on all of these are further ordered by the
+    largest new_price (NULLs last), then the smallest id, so the choice does
+    not depend on how rows are partitioned.
+    """
+    fields = [
         F.col("date_from"),
         (-F.unix_date(F.col("date_to"))).alias("neg_to"),
         F.col("price_diff").isNotNull().alias("has_diff"),
         F.col("price_diff"),
-    )
+    ]
+    if full:
+        fields += [F.col("new_price").isNotNull().alias("has_price"), F.col("new_price"),
+                   (-F.col("id")).alias("neg_id")]
+    return F.struct(*fields)
 
 
 def valid_windows(promotions: DataFrame, keys=("province", "cspcid")) -> DataFrame:
@@ -187,7 +196,7 @@ def winners_by_day(points: DataFrame, promotions: DataFrame, keys=("province", "
     distinct_points = points.filter(_all_not_null([*keys, day])).select(*keys, day).distinct()
     pairs = windows_covering(distinct_points, promotions, keys, day)
     return (pairs.groupBy(*keys, day)
-            .agg(F.max_by(F.struct("id", "date_from", "date_to", "new_price", "price_diff"), winner_rank()).alias("w"),
+            .agg(F.max_by(F.struct("id", "date_from", "date_to", "new_price", "price_diff"), winner_rank(True)).alias("w"),
                  F.count(F.lit(1)).alias("n_windows")))
 
 

@@ -29,7 +29,7 @@ def savings_in_force_on(spark: SparkSession, base_dir: str, on_date: str = "2024
     day = F.lit(date.fromisoformat(on_date))
     wins = P.valid_windows(read_tables(spark, base_dir).promotions).filter(
         (F.col("date_from") <= day) & (day <= F.col("date_to")))
-    best = wins.groupBy("province", "cspcid").agg(F.max_by(F.struct(*_WINNER_FIELDS), P.winner_rank()).alias("w"))
+    best = wins.groupBy("province", "cspcid").agg(F.max_by(F.struct(*_WINNER_FIELDS), P.winner_rank(True)).alias("w"))
     return best.select("w.id", "province", "cspcid", "w.date_from", "w.date_to", "w.new_price", "w.price_diff")
 
 
@@ -48,7 +48,7 @@ def daily_savings_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
     wins = P.valid_windows(read_tables(spark, base_dir).promotions)
     days = wins.withColumn("day", F.explode(F.sequence("date_from", "date_to")))
     best = days.groupBy("province", "cspcid", "day").agg(
-        F.max_by(F.struct("price_diff", "new_price"), P.winner_rank()).alias("w"),
+        F.max_by(F.struct("price_diff", "new_price"), P.winner_rank(True)).alias("w"),
         F.count(F.lit(1)).alias("n_windows"))
     return best.select("province", "cspcid", "day", "w.price_diff", "w.new_price", "n_windows")
 
