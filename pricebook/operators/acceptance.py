@@ -45,7 +45,11 @@ def judge_runs(manifest: DataFrame, bad_files: DataFrame) -> DataFrame:
     reason = (F.when(accepted, F.lit(None).cast("string"))
               .when(F.col("arg_pos") == F.col("first_fault"), F.col("fault"))
               .otherwise(F.lit("after_failure")))
-    return m.withColumn("accepted", accepted).withColumn("reason", reason).drop("first_fault", "bad_cell")
+    # Position of the file in load order across all runs; the manifest has one
+    # row per file, so this ordering pass is over files, not over sheet rows.
+    file_seq = F.dense_rank().over(Window.orderBy("batch_id", "arg_pos")).cast("long")
+    return (m.withColumn("accepted", accepted).withColumn("reason", reason)
+            .withColumn("file_seq", file_seq).drop("first_fault", "bad_cell"))
 
 
 def acceptance(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:

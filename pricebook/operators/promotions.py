@@ -41,7 +41,10 @@ def new_ids(base: Column) -> Column:
     return base + F.col("workbook_id").cast("long") * F.lit(_ROWS_PER_WORKBOOK) + F.col("row_num").cast("long")
 
 
-def file_order() -> Column:
+def file_order(columns: list[str]) -> Column:
+    """A file's place in load order: file_seq when present, else (batch_id, arg_pos)."""
+    if "file_seq" in columns:
+        return F.col("file_seq").cast("long")
     return F.struct(F.col("batch_id"), F.col("arg_pos"))
 
 
@@ -51,7 +54,7 @@ def update_matched(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, values=S
     The deciding source row of a key is its last in load order; its non-NULL
     values replace and NULLs keep. Every stored row of that key is updated.
     """
-    order = F.struct("batch_id", "arg_pos", "row_num")
+    order = F.struct(file_order(rows.columns), F.col("row_num"))
     src = (rows.filter(_all_not_null(key)).groupBy(*key)
            .agg(F.max_by(F.struct(*values), order).alias("_last")))
     joined = target.join(src, key, "left")
@@ -87,10 +90,10 @@ def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, value
     null_rows = rows.filter(_any_null(key))
 
     # One row per key and file: that file's last row (largest row_num).
-    per_file = (keyed.groupBy(*key, "workbook_id", "batch_id", "arg_pos")
+    per_file = (keyed.withColumn("_file", file_order(rows.columns))
+                .groupBy(*key, "workbook_id", "_file")
                 .agg(F.max_by(F.struct(*values), F.col("row_num")).alias("_last"),
-                     F.count(F.lit(1)).alias("n_rows"))
-                .withColumn("_file", file_order()))
+                     F.count(F.lit(1)).alias("n_rows")))
     stored = (target.filter(_all_not_null(key)).groupBy(*key)
               .agg(F.count(F.lit(1)).alias("n_stored")))
 
@@ -113,7 +116,7 @@ def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, value
         "id", *key, *[F.coalesce(F.col(f"{v}__p"), F.col(v)).alias(v) for v in values])
     untouched = target.filter(_any_null(key)).select(target.columns)
 
-    inserted = (keyed.withColumn("_file", file_order())
+    inserted = (keyed.withColumn("_file", file_order(rows.columns))
                 .join(info.filter(~is_stored), key)
                 .filter(F.col("_file") == F.col("first_file"))
                 .select(new_ids(base).alias("id"), *key,

@@ -80,14 +80,19 @@ def _bind(rows: DataFrame, headers: list[str], names: dict[str, str]) -> list[Co
 
 
 def bound_rows(manifest: DataFrame, sheet_rows: DataFrame, kind: str,
-               extra: tuple[str, ...] = ()) -> DataFrame:
+               extra: tuple[str, ...] = (), accepted_only: bool = False) -> DataFrame:
     """Data rows (row_num >= 2) of files of one kind whose headers all bind.
 
     Cells come out under the column names of that kind's mapping, as raw
-    text. ``extra`` names manifest columns to carry along.
+    text. ``extra`` names manifest columns to carry along; ``accepted_only``
+    keeps files a load applies (the manifest then carries run verdicts).
+    The manifest side (one row per file) is broadcast when proven small, so
+    the sheet rows stream through without a shuffle.
     """
-    files = manifest.filter((F.col("kind") == kind) & F.col("headers_ok"))
-    files = broadcast_if_small(files.select("workbook_id", "bound", *extra))
+    cond = (F.col("kind") == kind) & F.col("headers_ok")
+    if accepted_only:
+        cond = cond & F.col("accepted")
+    files = broadcast_if_small(manifest.filter(cond).select("workbook_id", "bound", *extra))
     data = sheet_rows.filter(F.col("row_num") >= 2).join(files, "workbook_id")
     if kind == PRICE:
         cells = _bind(data, S.PRICE_HEADERS, S.PRICE_HEADER_TO_COLUMN)
@@ -106,27 +111,29 @@ def promo_blank_filter(rows: DataFrame) -> DataFrame:
     return rows.dropna(how="all", subset=[S.PROMO_HEADER_TO_COLUMN[h] for h in S.PROMO_HEADERS])
 
 
-def price_projection(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def price_projection(manifest: DataFrame, sheet_rows: DataFrame, extra: tuple[str, ...] = (),
+                     accepted_only: bool = False) -> DataFrame:
     """Kept price rows of dated files, cells as text plus group and category."""
-    rows = price_blank_filter(bound_rows(manifest, sheet_rows, PRICE, ("price_date",)))
+    rows = price_blank_filter(bound_rows(manifest, sheet_rows, PRICE, ("price_date", *extra), accepted_only))
     group, category = X.split_hierarchy(F.col("hierarchy"))
     return rows.filter(F.col("price_date").isNotNull()).select(
-        "workbook_id", "row_num", "price_date", "cspcid", "pid", "description", "size_id",
+        "workbook_id", *extra, "row_num", "price_date", "cspcid", "pid", "description", "size_id",
         "deposit", "wholesale", "supplier", "sweetness", "alcohol", "multiple",
         "hierarchy", group.alias("group"), category.alias("category"),
     )
 
 
 def promo_projection(manifest: DataFrame, sheet_rows: DataFrame, layout: str = "current",
-                     province: str = S.PROVINCE) -> DataFrame:
+                     province: str = S.PROVINCE, extra: tuple[str, ...] = (),
+                     accepted_only: bool = False) -> DataFrame:
     """Kept promotion rows as text, in the current or the legacy layout."""
-    rows = promo_blank_filter(bound_rows(manifest, sheet_rows, PROMO))
+    rows = promo_blank_filter(bound_rows(manifest, sheet_rows, PROMO, extra, accepted_only))
     mapping = S.PROMO_HEADER_TO_COLUMN if layout == "current" else S.LEGACY_PROMO_HEADER_TO_COLUMN
     # Cells are bound under the current names; the legacy layout renames them.
     cols = [F.col(S.PROMO_HEADER_TO_COLUMN[h]).alias(c) for h, c in mapping.items()]
     if layout == "current":
-        return rows.select("workbook_id", "row_num", F.lit(province).alias("province"), *cols)
-    return rows.select("workbook_id", "row_num", *cols)
+        return rows.select("workbook_id", *extra, "row_num", F.lit(province).alias("province"), *cols)
+    return rows.select("workbook_id", *extra, "row_num", *cols)
 
 
 # Typed form of each text column: parser per output column.

@@ -14,12 +14,12 @@ from pricebook.operators import acceptance as A
 from pricebook.operators import catalog as C
 from pricebook.operators import promotions as P
 from pricebook.operators import sheets as SH
-from pricebook.plans.guards import broadcast_if_small
+from pricebook.plans.guards import materialize
 from pricebook.plans.versions import TableStore
 from pricebook.session import checkpoint_root, scratch_path
 from pricebook.sources.tables import Tables, conform, read_tables
 
-ORDER_COLS = ["workbook_id", "batch_id", "arg_pos", "row_num"]
+ORDER_COLS = ["workbook_id", "batch_id", "arg_pos", "file_seq", "row_num"]
 
 
 class LoadInputs:
@@ -35,25 +35,22 @@ class LoadInputs:
         self.spark = spark
         self.sheet_rows = sheet_rows
         self.province = province
-        self.verdicts = A.acceptance(workbooks, sheet_rows).checkpoint(eager=True)
-
-    def accepted_files(self, kind: str) -> DataFrame:
-        files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind))
-        return broadcast_if_small(files.select("workbook_id", "batch_id", "arg_pos"))
+        self.verdicts = materialize(A.acceptance(workbooks, sheet_rows))
 
     def price_rows(self) -> DataFrame:
         """Typed rows of accepted price files with province and load order."""
-        typed = SH.type_price_rows(SH.price_projection(self.verdicts, self.sheet_rows))
-        rows = typed.join(self.accepted_files(SH.PRICE), "workbook_id")
-        return rows.select(*ORDER_COLS, *[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS],
-                           F.lit(self.province).alias("province"))
+        projected = SH.price_projection(self.verdicts, self.sheet_rows, extra=("batch_id", "arg_pos", "file_seq"),
+                                        accepted_only=True)
+        typed = SH.type_price_rows(projected, keep=tuple(ORDER_COLS))
+        return typed.select(*ORDER_COLS, *[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS],
+                            F.lit(self.province).alias("province"))
 
     def promo_rows(self, layout: str = "current") -> DataFrame:
-        typed = SH.type_promo_rows(SH.promo_projection(self.verdicts, self.sheet_rows, layout, self.province),
-                                   layout)
-        rows = typed.join(self.accepted_files(SH.PROMO), "workbook_id")
+        projected = SH.promo_projection(self.verdicts, self.sheet_rows, layout, self.province,
+                                        extra=("batch_id", "arg_pos", "file_seq"), accepted_only=True)
+        typed = SH.type_promo_rows(projected, layout, keep=tuple(ORDER_COLS))
         cols = (S.PROMO_KEY + S.PROMO_VALUES) if layout == "current" else (S.LEGACY_PROMO_KEY + S.LEGACY_PROMO_VALUES)
-        return rows.select(*ORDER_COLS, *cols)
+        return typed.select(*ORDER_COLS, *cols)
 
     def parsed_counts(self) -> DataFrame:
         """Kept data rows per accepted file (0 for a file with only a header)."""
@@ -178,7 +175,8 @@ def catalog_with_savings(spark: SparkSession, base_dir: str) -> DataFrame:
     item and UPC are both present.
     """
     t, inputs = _inputs(spark, base_dir)
-    catalog = C.upsert_catalog(empty(spark, S.CATALOG_SCHEMA), inputs.price_rows())
+    # The catalog feeds both sides of the interval join: cut its lineage once.
+    catalog = materialize(C.upsert_catalog(empty(spark, S.CATALOG_SCHEMA), inputs.price_rows()))
     promos, _ = P.upsert_promotions(empty(spark, S.PROMO_SCHEMA), inputs.promo_rows(), id_base=F.lit(1))
     applied = P.apply_promotions(catalog, promos)
     return applied.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull()).select(
