@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from pricebook import schemas as S
 
-# Leading or trailing white space as Python's str.strip() sees it: Unicode
-# White_Space (which includes the non-breaking space) plus U+001C..U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+\z"
+# The characters Python's str.strip() removes: Unicode White_Space (which
+# includes the non-breaking space) plus U+001C..U+001F.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 # Any run of Unicode white space, for folding names.
 _SPACE_RUN = r"(?U)[\s\x{1C}-\x{1F}]+"
 
@@ -25,7 +27,7 @@ _EIGHT_DIGITS = r"([0-9]{8})"
 
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space (not only ' ')."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def fold_spaces(col: Column) -> Column:

@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 from pricebook.operators import sheets as SH
 
 
-def bad_cell_files(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """workbook_id of every file with a kept row that fails typing.
+def file_stats(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+    """Per file with bound headers: kept data rows (``parsed``) and whether any fails typing.
 
-    A filter and a distinct over workbook ids: partial aggregation happens
-    before the shuffle, so a file holding most rows costs no hot task.
+    One aggregation over the typed rows of every file; it combines on the map
+    side before the shuffle, so a file holding most rows costs no hot task.
     """
     price = SH.type_price_rows(SH.price_projection(manifest, sheet_rows))
     promo = SH.type_promo_rows(SH.promo_projection(manifest, sheet_rows))
-    bad = price.filter(~F.col("ok")).select("workbook_id").unionByName(
-        promo.filter(~F.col("ok")).select("workbook_id"))
-    return bad.distinct().withColumn("bad_cell", F.lit(True))
+    rows = price.select("workbook_id", "ok").unionByName(promo.select("workbook_id", "ok"))
+    return rows.groupBy("workbook_id").agg(
+        F.count(F.lit(1)).alias("parsed"), F.bool_or(~F.col("ok")).alias("bad_cell"))
 
 
-def judge_runs(manifest: DataFrame, bad_files: DataFrame) -> DataFrame:
-    """Add fault, accepted and reason to a file manifest (one row per file)."""
-    m = manifest.join(bad_files, "workbook_id", "left")
+def judge_runs(manifest: DataFrame, stats: DataFrame) -> DataFrame:
+    """Add parsed, fault, accepted, reason and file_seq to a file manifest (one row per file)."""
+    m = manifest.join(stats, "workbook_id", "left").withColumn(
+        "parsed", F.coalesce(F.col("parsed"), F.lit(0)).cast("long"))
     fault = (F.when(~F.col("present"), "missing_file")
              .when(~F.col("has_header"), "unreadable")
              .when(~F.col("headers_ok"), "missing_headers")
@@ -55,7 +56,7 @@ def judge_runs(manifest: DataFrame, bad_files: DataFrame) -> DataFrame:
 def acceptance(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """File manifest with the run verdicts: one row per workbooks row."""
     manifest = SH.file_manifest(workbooks, sheet_rows).cache()
-    return judge_runs(manifest, bad_cell_files(manifest, sheet_rows))
+    return judge_runs(manifest, file_stats(manifest, sheet_rows))
 
 
 def multi_file_load(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pricebook.operators import acceptance as A
 from pricebook.operators import catalog as C
 from pricebook.operators import promotions as P
 from pricebook.operators import sheets as SH
-from pricebook.plans.guards import materialize
+from pricebook.plans.guards import broadcast_if_small, materialize
 from pricebook.plans.versions import TableStore
 from pricebook.session import checkpoint_root, scratch_path
 from pricebook.sources.tables import Tables, conform, read_tables
@@ -25,40 +25,58 @@ ORDER_COLS = ["workbook_id", "batch_id", "arg_pos", "file_seq", "row_num"]
 class LoadInputs:
     """Verdicts of all runs and the typed rows of accepted files.
 
-    The verdicts (one row per file) need a pass over every sheet row, so they
-    are checkpointed once and shared by every load of the same inputs.
+    The sheet rows are bound and typed in one pass, whose result is kept
+    (memory, spilling to disk) and read by everything after it: the run
+    verdicts aggregate it per file, and the loads take its accepted rows by a
+    broadcast join with the accepted files. The verdicts (one row per file)
+    are checkpointed, so no later job recomputes the typing pass for them.
     """
 
     def __init__(self, spark: SparkSession, workbooks: DataFrame, sheet_rows: DataFrame,
                  province: str = S.PROVINCE):
         checkpoint_root(spark)
         self.spark = spark
-        self.sheet_rows = sheet_rows
         self.province = province
-        self.verdicts = materialize(A.acceptance(workbooks, sheet_rows))
+        manifest = SH.file_manifest(workbooks, sheet_rows).cache()
+        self.price_typed = SH.type_price_rows(SH.price_projection(manifest, sheet_rows)).persist()
+        self.promo_typed = SH.type_promo_rows(SH.promo_projection(manifest, sheet_rows, province=province)).persist()
+        stats = (self.price_typed.select("workbook_id", "ok")
+                 .unionByName(self.promo_typed.select("workbook_id", "ok"))
+                 .groupBy("workbook_id")
+                 .agg(F.count(F.lit(1)).alias("parsed"), F.bool_or(~F.col("ok")).alias("bad_cell")))
+        self.verdicts = materialize(A.judge_runs(manifest, stats))
+        manifest.unpersist()
+
+    def _accepted(self, typed: DataFrame, kind: str) -> DataFrame:
+        files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind))
+        files = broadcast_if_small(files.select("workbook_id", "batch_id", "arg_pos", "file_seq"))
+        return typed.join(files, "workbook_id")
 
     def price_rows(self) -> DataFrame:
         """Typed rows of accepted price files with province and load order."""
-        projected = SH.price_projection(self.verdicts, self.sheet_rows, extra=("batch_id", "arg_pos", "file_seq"),
-                                        accepted_only=True)
-        typed = SH.type_price_rows(projected, keep=tuple(ORDER_COLS))
-        return typed.select(*ORDER_COLS, *[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS],
-                            F.lit(self.province).alias("province"))
+        rows = self._accepted(self.price_typed, SH.PRICE)
+        return rows.select(*ORDER_COLS, *[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS],
+                           F.lit(self.province).alias("province"))
 
     def promo_rows(self, layout: str = "current") -> DataFrame:
-        projected = SH.promo_projection(self.verdicts, self.sheet_rows, layout, self.province,
-                                        extra=("batch_id", "arg_pos", "file_seq"), accepted_only=True)
-        typed = SH.type_promo_rows(projected, layout, keep=tuple(ORDER_COLS))
-        cols = (S.PROMO_KEY + S.PROMO_VALUES) if layout == "current" else (S.LEGACY_PROMO_KEY + S.LEGACY_PROMO_VALUES)
-        return typed.select(*ORDER_COLS, *cols)
+        """Typed rows of accepted promotion files, in the current or legacy layout."""
+        rows = self._accepted(self.promo_typed, SH.PROMO)
+        if layout == "current":
+            return rows.select(*ORDER_COLS, *S.PROMO_KEY, *S.PROMO_VALUES)
+        # Same cells and parsers; the legacy layout names the saving lto and the base price wholesale.
+        return rows.select(*ORDER_COLS, *S.LEGACY_PROMO_KEY, F.col("price_diff").alias("lto"),
+                           F.col("new_price").alias("wholesale"))
 
     def parsed_counts(self) -> DataFrame:
-        """Kept data rows per accepted file (0 for a file with only a header)."""
-        price = self.price_rows().groupBy("workbook_id").agg(F.count(F.lit(1)).alias("parsed"))
-        promo = self.promo_rows().groupBy("workbook_id").agg(F.count(F.lit(1)).alias("parsed"))
-        files = self.verdicts.filter("accepted").select("workbook_id", "kind")
-        return files.join(price.unionByName(promo), "workbook_id", "left").select(
-            "workbook_id", "kind", F.coalesce("parsed", F.lit(0)).cast("long").alias("parsed"))
+        """Kept data rows per accepted file (0 for a file with only a header).
+
+        Counted in the same pass that judged the runs, so no rows are read again.
+        """
+        return self.verdicts.filter("accepted").select("workbook_id", "kind", "parsed")
+
+    def release(self) -> None:
+        self.price_typed.unpersist()
+        self.promo_typed.unpersist()
 
 
 def empty(spark: SparkSession, schema) -> DataFrame:

@@ -47,7 +47,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name == "workbooks":
         return conform(df, {f.name: f.dataType for f in S.WORKBOOKS_SCHEMA.fields})
     if name == "sheet_rows":
-        return conform(df, {f.name: f.dataType for f in S.SHEET_ROWS_SCHEMA.fields})
+        return spread(conform(df, {f.name: f.dataType for f in S.SHEET_ROWS_SCHEMA.fields}))
+    return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than there are task slots.
+
+    Per-row typing of sheet cells is CPU work; a table stored as one large
+    file (a few row groups) would otherwise run on a few cores. A large table
+    in many files already has more splits than slots and is left as is, so
+    no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
     return df
 
 
