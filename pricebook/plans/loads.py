@@ -33,13 +33,18 @@ class LoadInputs:
     """
 
     def __init__(self, spark: SparkSession, workbooks: DataFrame, sheet_rows: DataFrame,
-                 province: str = S.PROVINCE):
+                 province: str = S.PROVINCE, keep: bool = True):
         checkpoint_root(spark)
         self.spark = spark
         self.province = province
         manifest = SH.file_manifest(workbooks, sheet_rows).cache()
-        self.price_typed = SH.type_price_rows(SH.price_projection(manifest, sheet_rows)).persist()
-        self.promo_typed = SH.type_promo_rows(SH.promo_projection(manifest, sheet_rows, province=province)).persist()
+        self.price_typed = SH.type_price_rows(SH.price_projection(manifest, sheet_rows))
+        self.promo_typed = SH.type_promo_rows(SH.promo_projection(manifest, sheet_rows, province=province))
+        if keep:
+            # Jobs that write their result release these once written; jobs that
+            # return a lazy result (keep=False) read the sheet rows again instead.
+            self.price_typed = self.price_typed.persist()
+            self.promo_typed = self.promo_typed.persist()
         stats = (self.price_typed.select("workbook_id", "ok")
                  .unionByName(self.promo_typed.select("workbook_id", "ok"))
                  .groupBy("workbook_id")
@@ -109,9 +114,9 @@ def load_counts(inputs: LoadInputs, promo_counts: DataFrame) -> DataFrame:
 
 # --- jobs over a data folder ------------------------------------------------
 
-def _inputs(spark: SparkSession, base_dir: str) -> tuple[Tables, LoadInputs]:
+def _inputs(spark: SparkSession, base_dir: str, keep: bool = True) -> tuple[Tables, LoadInputs]:
     t = read_tables(spark, base_dir)
-    return t, LoadInputs(spark, t.workbooks, t.sheet_rows)
+    return t, LoadInputs(spark, t.workbooks, t.sheet_rows, keep=keep)
 
 
 def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableStore:
@@ -134,6 +139,7 @@ def history_load(spark: SparkSession, base_dir: str, store: TableStore | None =
         parts.append(store.commit("price_history_part", new_rows, partition_by=["price_date"],
                                   rows=int(appended)))
     store.commit("load_counts", counts.withColumnRenamed("parsed", "appended"))
+    inputs.release()
     result = conform(t.price_history, S.HISTORY_TYPES)
     for p in parts:
         result = result.unionByName(conform(spark.read.parquet(p), S.HISTORY_TYPES))
@@ -147,6 +153,7 @@ def catalog_load(spark: SparkSession, base_dir: str, store: TableStore | None =
     catalog = C.upsert_catalog(t.product_catalog, inputs.price_rows())
     store.commit("product_catalog", catalog)
     store.commit("load_counts", load_counts(inputs, _no_promo_counts(spark)).filter(F.col("kind") == SH.PRICE))
+    inputs.release()
     return store.read("product_catalog")
 
 
@@ -161,6 +168,7 @@ def promo_load(spark: SparkSession, base_dir: str, store: TableStore | None = No
     table, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
     store.commit("promotions", table)
     store.commit("load_counts", load_counts(inputs, counts).filter(F.col("kind") == SH.PROMO))
+    inputs.release()
     return store.read("promotions")
 
 
@@ -172,6 +180,7 @@ def promo_load_legacy(spark: SparkSession, base_dir: str, store: TableStore | No
                                         key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)
     store.commit("legacy_promotions", table)
     store.commit("load_counts", load_counts(inputs, counts).filter(F.col("kind") == SH.PROMO))
+    inputs.release()
     return store.read("legacy_promotions")
 
 
@@ -196,6 +205,8 @@ def catalog_with_savings(spark: SparkSession, base_dir: str) -> DataFrame:
     # The catalog feeds both sides of the interval join: cut its lineage once.
     catalog = materialize(C.upsert_catalog(empty(spark, S.CATALOG_SCHEMA), inputs.price_rows()))
     promos, _ = P.upsert_promotions(empty(spark, S.PROMO_SCHEMA), inputs.promo_rows(), id_base=F.lit(1))
+    promos = materialize(promos)
+    inputs.release()
     applied = P.apply_promotions(catalog, promos)
     return applied.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull()).select(
         "cspcid", "pid", "price_date", "wholesale", "lto")
@@ -217,6 +228,7 @@ def price_refresh_run(spark: SparkSession, base_dir: str, store: TableStore | No
     promos, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
     store.commit("promotions", promos)
     store.commit("load_counts", load_counts(inputs, counts))
+    inputs.release()
     catalog = conform(store.read("product_catalog"), S.CATALOG_TYPES)
     applied = P.apply_promotions(catalog, conform(store.read("promotions"), S.PROMO_TYPES))
     store.commit("product_catalog", applied.drop("matched"))
@@ -231,34 +243,34 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     return C.upsert_catalog(t.product_catalog, inputs.price_rows())
 
 
 def promo_update_matched(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     return P.update_matched(t.promotions, inputs.promo_rows())
 
 
 def promo_insert_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     return P.insert_missing(t.promotions, inputs.promo_rows())
 
 
 def promo_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     return P.upsert_promotions(t.promotions, inputs.promo_rows())[0]
 
 
 def promo_upsert_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     return P.upsert_promotions(t.legacy_promotions, inputs.promo_rows("legacy"),
                                key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)[0]
 
 
 def load_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted workbook: rows parsed, appended, upserted, inserted, updated."""
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     _, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
     return load_counts(inputs, counts)
 
@@ -276,7 +288,7 @@ def catalog_as_of_run(spark: SparkSession, base_dir: str, cutoff: int | None = N
         cutoff = ranked.filter(F.col("_pos") == (n + 1) // 2).first()["batch_id"] if n else None
     workbooks = t.workbooks.filter(F.col("batch_id") <= F.lit(cutoff)) if cutoff is not None \
         else t.workbooks.limit(0)
-    inputs = LoadInputs(spark, workbooks, t.sheet_rows)
+    inputs = LoadInputs(spark, workbooks, t.sheet_rows, keep=False)
     return C.upsert_catalog(t.product_catalog, inputs.price_rows())
 
 
@@ -287,7 +299,7 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     twice gives each row's changes); new keys list their non-NULL values.
     Values are text: dates yyyy-MM-dd, decimals with five places.
     """
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     cols = S.CATALOG_UPSERT_COLUMNS
     folded = C.fold_incoming(inputs.price_rows())
     stored = t.product_catalog.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull())
@@ -311,7 +323,7 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_key_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows with an empty item or UPC before and after a full load, per description."""
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, keep=False)
     def null_key(df):
         return df.filter(F.col("cspcid").isNull() | F.col("pid").isNull()).select("description")
     stored = null_key(t.product_catalog).select("description", F.lit(1).alias("s"), F.lit(1).alias("a"))

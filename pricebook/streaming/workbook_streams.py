@@ -82,7 +82,7 @@ def stream_history(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
         todo = [r for r in tracker.complete_runs(SH.PRICE) if r not in done]
         if not todo:
             return
-        inputs = LoadInputs(spark, tracker.workbooks(todo), sheet_rows)
+        inputs = LoadInputs(spark, tracker.workbooks(todo), sheet_rows, keep=False)
         rows = inputs.price_rows().select(*[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS])
         version = len(tracker.store.entries("price_history_part")) + 1
         if rows.limit(1).count():
@@ -119,7 +119,7 @@ def stream_catalog(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        return C.upsert_catalog(start, LoadInputs(spark, workbooks, sheet_rows).price_rows())
+        return C.upsert_catalog(start, LoadInputs(spark, workbooks, sheet_rows, keep=False).price_rows())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tracker.record(batch, batch_id)
@@ -137,7 +137,7 @@ def stream_promotions(spark: SparkSession, landing_dir: str, sheet_rows: DataFra
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        rows = LoadInputs(spark, workbooks, sheet_rows).promo_rows()
+        rows = LoadInputs(spark, workbooks, sheet_rows, keep=False).promo_rows()
         return P.upsert_promotions(start, rows)[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
