@@ -51,11 +51,13 @@ class LoadInputs:
                  .agg(F.count(F.lit(1)).alias("parsed"), F.bool_or(~F.col("ok")).alias("bad_cell")))
         self.verdicts = materialize(A.judge_runs(manifest, stats))
         manifest.unpersist()
+        self._files: dict[str, DataFrame] = {}
 
     def _accepted(self, typed: DataFrame, kind: str) -> DataFrame:
-        files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind))
-        files = broadcast_if_small(files.select("workbook_id", "batch_id", "arg_pos", "file_seq"))
-        return typed.join(files, "workbook_id")
+        if kind not in self._files:
+            files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind))
+            self._files[kind] = broadcast_if_small(files.select("workbook_id", "batch_id", "arg_pos", "file_seq"))
+        return typed.join(self._files[kind], "workbook_id")
 
     def price_rows(self) -> DataFrame:
         """Typed rows of accepted price files with province and load order."""

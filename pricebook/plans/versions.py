@@ -31,6 +31,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._entries: list[dict] | None = None
 
     def log(self) -> DataFrame:
         try:
@@ -41,9 +42,15 @@ class TableStore:
             raise
 
     def entries(self, table: str) -> list[dict]:
-        """Committed versions of a table, oldest first (a few rows per table)."""
-        rows = self.log().filter(F.col("table") == table).orderBy("version").collect()
-        return [{**r.asDict(), "meta": json.loads(r["meta"] or "{}")} for r in rows]
+        """Committed versions of a table, oldest first.
+
+        The log (a few rows per version) is read once per store object and
+        then kept up to date by this object's own commits.
+        """
+        if self._entries is None:
+            rows = self.log().collect()
+            self._entries = [{**r.asDict(), "meta": json.loads(r["meta"] or "{}")} for r in rows]
+        return sorted((e for e in self._entries if e["table"] == table), key=lambda e: e["version"])
 
     def latest(self, table: str) -> dict | None:
         entries = self.entries(table)
@@ -64,10 +71,12 @@ class TableStore:
         return path
 
     def publish(self, table: str, version: int, path: str, **meta) -> None:
-        entry = self.spark.createDataFrame(
-            [(table, version, path, datetime.now(timezone.utc).replace(tzinfo=None), json.dumps(meta))],
-            LOG_SCHEMA)
+        at = datetime.now(timezone.utc).replace(tzinfo=None)
+        entry = self.spark.createDataFrame([(table, version, path, at, json.dumps(meta))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        if self._entries is not None:
+            self._entries.append({"table": table, "version": version, "path": path, "committed_at": at,
+                                  "meta": meta})
 
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
         entries = self.entries(table)
