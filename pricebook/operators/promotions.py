@@ -216,5 +216,5 @@ def apply_promotions(catalog: DataFrame, promotions: DataFrame) -> DataFrame:
     out = catalog.join(wins, ["province", "cspcid", "price_date"], "left")
     matched = F.coalesce(F.col("_hit"), F.lit(False))
     cols = [F.when(matched, F.col("_diff")).otherwise(F.col("lto")).cast(S.MONEY).alias("lto")
-            if c == "lto" else F.col(f"`{c}`") for c in S.CATALOG_COLUMNS]
+            if c == "lto" else F.col(f"`{c}`") for c in catalog.columns]
     return out.select(*cols, matched.alias("matched"))

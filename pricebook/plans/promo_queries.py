@@ -196,3 +196,11 @@ def promo_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = (SH.promo_type_coercion(m, t.sheet_rows).filter("ok")
             .select(*S.PROMO_KEY).dropna().distinct())
     return keys.join(t.promotions, S.PROMO_KEY).select(*S.PROMO_COLUMNS)
+
+
+def savings_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog rows whose saving a run of the savings step would change, with old and new lto."""
+    t = read_tables(spark, base_dir)
+    applied = P.apply_promotions(t.product_catalog.withColumn("old_lto", F.col("lto")), t.promotions)
+    return applied.filter(~F.col("old_lto").eqNullSafe(F.col("lto"))).select(
+        "cspcid", "pid", "province", "price_date", "old_lto", F.col("lto").alias("new_lto"))

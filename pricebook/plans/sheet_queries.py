@@ -213,3 +213,22 @@ def approx_items_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
              .groupBy("month").agg(F.count(F.lit(1)).cast("double").alias("n_items")))
     return n_rows.join(items, "month", "left").select(
         F.col("month").cast("date"), "n_rows", F.coalesce("n_items", F.lit(0.0)).alias("n_items"))
+
+
+def load_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per load run: files named, files applied, where and why it stopped, rows applied.
+
+    An audit of each run before its rows are merged, computed from the run
+    verdicts (one row per file).
+    """
+    t = read_tables(spark, base_dir)
+    v = LoadInputs(spark, t.workbooks, t.sheet_rows, keep=False).verdicts
+    faulty = F.col("reason").isNotNull() & (F.col("reason") != "after_failure")
+    return (v.groupBy("batch_id")
+            .agg(F.sort_array(F.collect_set("kind")).alias("kinds"),
+                 F.count(F.lit(1)).alias("n_files"),
+                 F.count_if("accepted").alias("n_accepted"),
+                 F.min(F.when(faulty, F.col("arg_pos"))).alias("stopped_at"),
+                 F.max_by(F.col("reason"), F.when(faulty, -F.col("arg_pos"))).alias("stop_reason"),
+                 F.sum(F.when(F.col("accepted"), F.col("parsed")).otherwise(0)).cast("long").alias("rows_applied"),
+                 F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")))

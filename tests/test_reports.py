@@ -112,3 +112,33 @@ def test_quantiles_are_data_values_within_rank_error(spark, sf001):
         for q, v in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i / len(vals) for i, x in enumerate(vals, 1) if x == v]
             assert ranks and min(abs(x - q) for x in ranks) <= 0.01 + 1 / len(vals)
+
+
+def test_load_run_summary_agrees_with_verdicts(spark, odd_dir):
+    from pricebook.plans import sheet_queries as SQ
+
+    files = SQ.multi_file_load(spark, odd_dir).collect()
+    runs = defaultdict(list)
+    for f in files:
+        runs[f.batch_id].append(f)
+    got = {r.batch_id: r for r in SQ.load_run_summary(spark, odd_dir).collect()}
+    assert set(got) == set(runs)
+    for b, fs in runs.items():
+        stops = sorted((f.arg_pos, f.reason) for f in fs if f.reason and f.reason != "after_failure")
+        assert got[b].n_files == len(fs) and got[b].n_accepted == sum(f.accepted for f in fs)
+        assert (got[b].stopped_at, got[b].stop_reason) == (stops[0] if stops else (None, None))
+
+
+def test_savings_changes_are_the_changed_rows(spark, odd_dir):
+    t = read_tables(spark, odd_dir)
+    promos = [p.asDict() for p in t.promotions.collect()]
+    exp = Counter()
+    for c in t.product_catalog.collect():
+        ws = [p for p in promos if None not in (p["province"], p["cspcid"], p["date_from"], p["date_to"], c.price_date)
+              and p["province"] == c.province and p["cspcid"] == c.cspcid
+              and p["date_from"] <= c.price_date <= p["date_to"]]
+        new = winner(ws)["price_diff"] if ws else c.lto
+        if new != c.lto:
+            exp[(c.cspcid, c.pid, c.province, c.price_date, c.lto, new)] += 1
+    got = Counter(tuple(r) for r in PQ.savings_changes(spark, odd_dir).collect())
+    assert got == exp
