@@ -33,13 +33,18 @@ def price_as_of(spark: SparkSession, base_dir: str, as_of: str = "2018-07-01") -
 
 
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each change of a product's price between consecutive list dates in the history."""
+    return changes_between_lists(read_tables(spark, base_dir).price_history)
+
+
+def changes_between_lists(history: DataFrame) -> DataFrame:
     """Each change of a product's price between consecutive list dates.
 
     The day's price is the largest wholesale of that date; the ordered pass
     per product runs over its list dates (one row per date), so its size is
     bounded by the calendar, not by repeated rows.
     """
-    h = _keyed(read_tables(spark, base_dir).price_history).filter(F.col("wholesale").isNotNull())
+    h = _keyed(history).filter(F.col("wholesale").isNotNull())
     per_day = h.groupBy(*_KEY, "price_date").agg(F.max("wholesale").alias("new_price"))
     prev = F.lag("new_price").over(Window.partitionBy(*_KEY).orderBy("price_date"))
     changes = per_day.withColumn("old_price", prev).filter(

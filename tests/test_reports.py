@@ -142,3 +142,31 @@ def test_savings_changes_are_the_changed_rows(spark, odd_dir):
             exp[(c.cspcid, c.pid, c.province, c.price_date, c.lto, new)] += 1
     got = Counter(tuple(r) for r in PQ.savings_changes(spark, odd_dir).collect())
     assert got == exp
+
+
+def test_price_changes_on_built_rows(spark):
+    from decimal import Decimal as D
+
+    from pricebook import schemas as S
+    from pricebook.plans.history_queries import changes_between_lists
+
+    d = [date(2018, 1, 1) + timedelta(days=7 * i) for i in range(5)]
+    rows = [
+        ("1", "A", d[0], D("10")), ("1", "A", d[1], D("10")), ("1", "A", d[2], D("12")),
+        ("1", "A", d[2], D("11")),            # same date twice: the larger price counts
+        ("1", "A", d[3], None),               # no price: the date is skipped
+        ("1", "A", d[4], D("9")),
+        ("2", "B", d[0], D("0")), ("2", "B", d[1], D("5")),   # from zero: no percentage
+        ("3", None, d[0], D("1")), ("3", None, d[1], D("2")),  # NULL UPC: not a product
+        ("1", "A ", d[1], D("99")),           # another UPC text: its own product
+    ]
+    base = {c: None for c in S.HISTORY_COLUMNS}
+    df = spark.createDataFrame([tuple({**base, "cspcid": c, "pid": p, "price_date": day, "wholesale": w}[k]
+                                      for k in S.HISTORY_COLUMNS) for c, p, day, w in rows], S.HISTORY_SCHEMA)
+    got = {(r.cspcid, r.pid, r.price_date): (r.old_price, r.new_price, r.change_pct)
+           for r in changes_between_lists(df).collect()}
+    assert got == {
+        ("1", "A", d[2]): (D("10.00000"), D("12.00000"), 20.0),
+        ("1", "A", d[4]): (D("12.00000"), D("9.00000"), -25.0),
+        ("2", "B", d[1]): (D("0.00000"), D("5.00000"), None),
+    }
