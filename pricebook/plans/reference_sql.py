@@ -15,6 +15,7 @@ _PARTS = {
     "multi_file_load": ["accepted_rows", "multi_file_load"],
     "catalog_load": ["accepted_rows", "catalog_fold", "catalog_load"],
     "catalog_upsert": ["accepted_rows", "catalog_fold", "catalog_load"],
+    "catalog_diff": ["accepted_rows", "catalog_fold", "catalog_diff"],
     "catalog_with_savings": ["accepted_rows", "catalog_fold", "promotions_from_empty", "catalog_with_savings"],
 }
 # Statements built on the shared load steps.
