@@ -28,8 +28,11 @@ def catalog_row_by_row(stored: list[dict], incoming: list[dict]) -> list[dict]:
     return table
 
 
-def promotions_file_by_file(stored: list[dict], files: list[list[dict]], key, values) -> list[dict]:
-    """Per file: update every matching row from the file's last row per key, then insert unmatched rows."""
+def promotions_file_by_file(stored: list[dict], files: list[list[dict]], key, values, counts=None) -> list[dict]:
+    """Per file: update every matching row from the file's last row per key, then insert unmatched rows.
+
+    When ``counts`` is a list, (inserted, updated) of each file is appended to it.
+    """
     table = [dict(r) for r in stored]
 
     def k(r):
@@ -42,14 +45,20 @@ def promotions_file_by_file(stored: list[dict], files: list[list[dict]], key, va
         for r in rows:
             if k(r) is not None:
                 last[k(r)] = r
+        updated = 0
         for r in table:
             if k(r) in last:
+                updated += 1
                 for v in values:
                     if last[k(r)][v] is not None:
                         r[v] = last[k(r)][v]
+        inserted = 0
         for r in rows:
             if k(r) is None or k(r) not in before:
                 table.append({c: r[c] for c in [*key, *values]})
+                inserted += 1
+        if counts is not None:
+            counts.append((inserted, updated))
     return table
 
 

@@ -71,17 +71,21 @@ def test_one_pass_equals_file_by_file_on_random_rows(spark):
     def rand():
         return (*rng.choice(keys), rng.choice(vals), rng.choice(vals))
 
-    for trial in range(3):
+    for trial in range(6):
         stored = [(i, *rand()) for i in range(rng.randrange(0, 6))]
         files = [[rand() for _ in range(rng.randrange(0, 6))] for _ in range(5)]
         target, rows = _legacy(spark, stored, files)
         table, counts = P.upsert_promotions(target, rows, S.LEGACY_PROMO_KEY, S.LEGACY_PROMO_VALUES)
         names = ["id", *S.LEGACY_PROMO_KEY, *S.LEGACY_PROMO_VALUES]
+        model_counts = []
         model = promotions_file_by_file([dict(zip(names, r)) for r in stored],
                                         [[dict(zip(names[1:], r)) for r in f] for f in files],
-                                        S.LEGACY_PROMO_KEY, S.LEGACY_PROMO_VALUES)
+                                        S.LEGACY_PROMO_KEY, S.LEGACY_PROMO_VALUES, model_counts)
         got = Counter(tuple(r)[1:] for r in table.collect())
         assert got == Counter(tuple(r[c] for c in names[1:]) for r in model)
+        per_file = {r.workbook_id: (r.inserted, r.updated) for r in counts.collect()}
+        for f, expected in enumerate(model_counts):
+            assert per_file.get(100 + f, (0, 0)) == expected
         ids = [r.id for r in table.collect()]
         assert len(ids) == len(set(ids))
 
