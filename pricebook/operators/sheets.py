@@ -80,19 +80,21 @@ def _bind(rows: DataFrame, headers: list[str], names: dict[str, str]) -> list[Co
 
 
 def bound_rows(manifest: DataFrame, sheet_rows: DataFrame, kind: str,
-               extra: tuple[str, ...] = (), accepted_only: bool = False) -> DataFrame:
+               extra: tuple[str, ...] = (), accepted_only: bool = False,
+               manifest_rows: int | None = None) -> DataFrame:
     """Data rows (row_num >= 2) of files of one kind whose headers all bind.
 
     Cells come out under the column names of that kind's mapping, as raw
     text. ``extra`` names manifest columns to carry along; ``accepted_only``
     keeps files a load applies (the manifest then carries run verdicts).
     The manifest side (one row per file) is broadcast when proven small, so
-    the sheet rows stream through without a shuffle.
+    the sheet rows stream through without a shuffle; ``manifest_rows`` is the
+    manifest's row count when already known.
     """
     cond = (F.col("kind") == kind) & F.col("headers_ok")
     if accepted_only:
         cond = cond & F.col("accepted")
-    files = broadcast_if_small(manifest.filter(cond).select("workbook_id", "bound", *extra))
+    files = broadcast_if_small(manifest.filter(cond).select("workbook_id", "bound", *extra), rows=manifest_rows)
     data = sheet_rows.filter(F.col("row_num") >= 2).join(files, "workbook_id")
     if kind == PRICE:
         cells = _bind(data, S.PRICE_HEADERS, S.PRICE_HEADER_TO_COLUMN)
@@ -112,9 +114,10 @@ def promo_blank_filter(rows: DataFrame) -> DataFrame:
 
 
 def price_projection(manifest: DataFrame, sheet_rows: DataFrame, extra: tuple[str, ...] = (),
-                     accepted_only: bool = False) -> DataFrame:
+                     accepted_only: bool = False, manifest_rows: int | None = None) -> DataFrame:
     """Kept price rows of dated files, cells as text plus group and category."""
-    rows = price_blank_filter(bound_rows(manifest, sheet_rows, PRICE, ("price_date", *extra), accepted_only))
+    rows = price_blank_filter(bound_rows(manifest, sheet_rows, PRICE, ("price_date", *extra), accepted_only,
+                                         manifest_rows))
     group, category = X.split_hierarchy(F.col("hierarchy"))
     return rows.filter(F.col("price_date").isNotNull()).select(
         "workbook_id", *extra, "row_num", "price_date", "cspcid", "pid", "description", "size_id",
@@ -125,9 +128,9 @@ def price_projection(manifest: DataFrame, sheet_rows: DataFrame, extra: tuple[st
 
 def promo_projection(manifest: DataFrame, sheet_rows: DataFrame, layout: str = "current",
                      province: str = S.PROVINCE, extra: tuple[str, ...] = (),
-                     accepted_only: bool = False) -> DataFrame:
+                     accepted_only: bool = False, manifest_rows: int | None = None) -> DataFrame:
     """Kept promotion rows as text, in the current or the legacy layout."""
-    rows = promo_blank_filter(bound_rows(manifest, sheet_rows, PROMO, extra, accepted_only))
+    rows = promo_blank_filter(bound_rows(manifest, sheet_rows, PROMO, extra, accepted_only, manifest_rows))
     mapping = S.PROMO_HEADER_TO_COLUMN if layout == "current" else S.LEGACY_PROMO_HEADER_TO_COLUMN
     # Cells are bound under the current names; the legacy layout renames them.
     cols = [F.col(S.PROMO_HEADER_TO_COLUMN[h]).alias(c) for h, c in mapping.items()]

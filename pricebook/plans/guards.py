@@ -14,15 +14,18 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when df has at most max_rows rows, else df unchanged.
 
-    Counting runs df's plan once, so use this on small derived tables
-    (manifests), not on fact tables.
+    ``rows`` is a known upper bound of df's row count (for instance the size
+    of the manifest df was filtered from); without it df is counted, which
+    runs its plan once, so use this on small derived tables (manifests), not
+    on fact tables.
     """
-    df = df.cache()
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    if rows is None:
+        df = df.cache()
+        rows = df.count()
+    return F.broadcast(df) if rows <= max_rows else df
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -38,8 +38,11 @@ class LoadInputs:
         self.spark = spark
         self.province = province
         manifest = SH.file_manifest(workbooks, sheet_rows).cache()
-        self.price_typed = SH.type_price_rows(SH.price_projection(manifest, sheet_rows))
-        self.promo_typed = SH.type_promo_rows(SH.promo_projection(manifest, sheet_rows, province=province))
+        self.n_files = manifest.count()
+        self.price_typed = SH.type_price_rows(
+            SH.price_projection(manifest, sheet_rows, manifest_rows=self.n_files))
+        self.promo_typed = SH.type_promo_rows(
+            SH.promo_projection(manifest, sheet_rows, province=province, manifest_rows=self.n_files))
         if keep:
             # Jobs that write their result release these once written; jobs that
             # return a lazy result (keep=False) read the sheet rows again instead.
@@ -56,7 +59,8 @@ class LoadInputs:
     def _accepted(self, typed: DataFrame, kind: str) -> DataFrame:
         if kind not in self._files:
             files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind))
-            self._files[kind] = broadcast_if_small(files.select("workbook_id", "batch_id", "arg_pos", "file_seq"))
+            self._files[kind] = broadcast_if_small(files.select("workbook_id", "batch_id", "arg_pos", "file_seq"),
+                                                   rows=self.n_files)
         return typed.join(self._files[kind], "workbook_id")
 
     def price_rows(self) -> DataFrame:
