@@ -1,6 +1,6 @@
 """Which workbooks a load applies.
 
-Each load run (``batch_id``) is judged alone with its files in argument
+Each load run (``batch_id``) is assessed alone with its files in argument
 order. A file's fault is the first of: missing_file, unreadable (no header
 row), missing_headers, bad_file_date (price sheets), bad_cell (a kept row
 whose cell does not fit its type). Files before the run's first faulty file
@@ -29,7 +29,7 @@ def file_stats(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("parsed"), F.bool_or(~F.col("ok")).alias("bad_cell"))
 
 
-def judge_runs(manifest: DataFrame, stats: DataFrame) -> DataFrame:
+def run_verdicts(manifest: DataFrame, stats: DataFrame) -> DataFrame:
     """Add parsed, fault, accepted, reason and file_seq to a file manifest (one row per file)."""
     m = manifest.join(stats, "workbook_id", "left").withColumn(
         "parsed", F.coalesce(F.col("parsed"), F.lit(0)).cast("long"))
@@ -56,7 +56,7 @@ def judge_runs(manifest: DataFrame, stats: DataFrame) -> DataFrame:
 def acceptance(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """File manifest with the run verdicts: one row per workbooks row."""
     manifest = SH.file_manifest(workbooks, sheet_rows).cache()
-    return judge_runs(manifest, file_stats(manifest, sheet_rows))
+    return run_verdicts(manifest, file_stats(manifest, sheet_rows))
 
 
 def multi_file_load(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:

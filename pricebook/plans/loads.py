@@ -1,6 +1,6 @@
 """The load jobs: price history, catalog, promotions and savings.
 
-Every job judges all runs first (which files apply), then merges the rows of
+Every job assesses all runs first (which files apply), then merges the rows of
 all accepted files in one pass, in load order (batch_id, arg_pos, row_num).
 """
 
@@ -52,7 +52,7 @@ class LoadInputs:
                  .unionByName(self.promo_typed.select("workbook_id", "ok"))
                  .groupBy("workbook_id")
                  .agg(F.count(F.lit(1)).alias("parsed"), F.bool_or(~F.col("ok")).alias("bad_cell")))
-        self.verdicts = materialize(A.judge_runs(manifest, stats))
+        self.verdicts = materialize(A.run_verdicts(manifest, stats))
         manifest.unpersist()
         self._files: dict[str, DataFrame] = {}
 
@@ -81,7 +81,7 @@ class LoadInputs:
     def parsed_counts(self) -> DataFrame:
         """Kept data rows per accepted file (0 for a file with only a header).
 
-        Counted in the same pass that judged the runs, so no rows are read again.
+        Counted in the same pass that assessed the runs, so no rows are read again.
         """
         return self.verdicts.filter("accepted").select("workbook_id", "kind", "parsed")
 
@@ -221,7 +221,7 @@ def catalog_with_savings(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_refresh_run(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """History append, catalog and promotion upserts from all runs, then savings.
 
-    All three loads share one judgement of the runs, so a file is applied by
+    All three loads share one assessment of the runs, so a file is applied by
     every load of its kind or by none. Promotions are applied only after both
     upserts are published.
     """

@@ -8,7 +8,7 @@ version it produced. A restart from the stream checkpoint therefore neither
 drops nor repeats a file, and the result does not depend on how records are
 split into micro-batches.
 
-Runs are judged alone, with the rules of the batch loads. The catalog and the
+Runs are assessed alone, with the rules of the batch loads. The catalog and the
 promotions are applied in batch_id order: when a run arrives after a later
 run was applied, the table is rebuilt from the last version that precedes
 it, so the final state equals the batch load whatever the arrival order.

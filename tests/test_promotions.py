@@ -28,7 +28,7 @@ def _values(df):
     return sorted((r.lto, r.wholesale) for r in df.collect())
 
 
-def test_reference_cases_legacy_layout(spark):
+def test_insert_update_then_nulls_keep_values_legacy_layout(spark):
     key = ("TEST_UPSERT_001", D1, D2)
     target, rows = _legacy(spark, [], [[(*key, Decimal("1.50"), Decimal("10.00"))]])
     table, _ = P.upsert_promotions(target, rows, S.LEGACY_PROMO_KEY, S.LEGACY_PROMO_VALUES)
