@@ -108,7 +108,7 @@ def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, value
     # A new key's first file inserts; only later files patch its rows.
     patch = [F.when(is_stored | (F.col(f"{v}__at") > F.col("first_file")), F.col(f"{v}__patch")).alias(f"{v}__p")
              for v in values]
-    info = info.select(*key, "first_file", "n_first", "n_stored", *patch).cache()
+    info = info.select(*key, "first_file", "n_first", "n_stored", *patch)
 
     updated_stored = target.filter(_all_not_null(key)).join(
         info.filter(is_stored).select(*key, *[f"{v}__p" for v in values]), key, "left")
@@ -218,3 +218,31 @@ def apply_promotions(catalog: DataFrame, promotions: DataFrame) -> DataFrame:
     cols = [F.when(matched, F.col("_diff")).otherwise(F.col("lto")).cast(S.MONEY).alias("lto")
             if c == "lto" else F.col(f"`{c}`") for c in catalog.columns]
     return out.select(*cols, matched.alias("matched"))
+
+
+def apply_promotions_by_key(catalog: DataFrame, promotions: DataFrame, key=("cspcid", "pid")) -> DataFrame:
+    """apply_promotions for a catalog whose ``key`` is unique and never NULL.
+
+    Each catalog row is left-joined with the windows of its time bucket and
+    the matches are reduced per key, so the catalog is read once and needs
+    no second pass (no distinct points, no join back). The reduction is a
+    partial aggregate, so a product with many windows is combined on the map
+    side.
+    """
+    wins = valid_windows(promotions).select(
+        F.col("province").alias("_w_province"), F.col("cspcid").alias("_w_cspcid"),
+        "date_from", "date_to", "price_diff", "new_price", "id",
+        F.explode(F.sequence(_bucket(F.col("date_from"), BUCKET_DAYS),
+                             _bucket(F.col("date_to"), BUCKET_DAYS))).alias("_w_bucket"))
+    pts = catalog.withColumn("_bucket", _bucket(F.col("price_date"), BUCKET_DAYS))
+    cond = ((pts["province"] == wins["_w_province"]) & (pts["cspcid"] == wins["_w_cspcid"])
+            & (pts["_bucket"] == wins["_w_bucket"]) & pts["price_date"].between(wins["date_from"], wins["date_to"]))
+    joined = pts.join(wins, cond, "left").withColumn("_hit", F.col("id").isNotNull())
+    others = [c for c in catalog.columns if c not in key]
+    best = joined.groupBy(*key).agg(
+        *[F.any_value(F.col(f"`{c}`")).alias(c) for c in others],
+        F.max("_hit").alias("matched"),
+        F.max_by(F.col("price_diff"), F.when(F.col("_hit"), winner_rank(True))).alias("_diff"))
+    cols = [F.when(F.col("matched"), F.col("_diff")).otherwise(F.col("lto")).cast(S.MONEY).alias("lto")
+            if c == "lto" else F.col(f"`{c}`") for c in catalog.columns]
+    return best.select(*cols, "matched")

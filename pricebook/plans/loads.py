@@ -205,17 +205,16 @@ def catalog_with_savings(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Loads every run of price and promotion workbooks into an empty catalog and
     an empty promotions table, applies the promotions, and keeps rows whose
-    item and UPC are both present.
+    item and UPC are both present. Starting from an empty catalog, those rows
+    have unique keys, so the savings are attached in one pass over them; the
+    whole job after the run verdicts is a single lazy plan.
     """
-    t, inputs = _inputs(spark, base_dir)
-    # The catalog feeds both sides of the interval join: cut its lineage once.
-    catalog = materialize(C.upsert_catalog(empty(spark, S.CATALOG_SCHEMA), inputs.price_rows()))
+    t, inputs = _inputs(spark, base_dir, keep=False)
+    catalog = C.upsert_catalog(empty(spark, S.CATALOG_SCHEMA), inputs.price_rows())
+    keyed = catalog.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull())
     promos, _ = P.upsert_promotions(empty(spark, S.PROMO_SCHEMA), inputs.promo_rows(), id_base=F.lit(1))
-    promos = materialize(promos)
-    inputs.release()
-    applied = P.apply_promotions(catalog, promos)
-    return applied.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull()).select(
-        "cspcid", "pid", "price_date", "wholesale", "lto")
+    applied = P.apply_promotions_by_key(keyed, promos)
+    return applied.select("cspcid", "pid", "price_date", "wholesale", "lto")
 
 
 def price_refresh_run(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:

@@ -135,3 +135,12 @@ def test_plan_is_equi_join_not_nested_loop(spark, sf0001):
     t = read_tables(spark, sf0001)
     plan = P.apply_promotions(t.product_catalog, t.promotions)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_one_pass_savings_equal_the_general_join_on_unique_keys(spark, odd_dir):
+    from pricebook.sources.tables import read_tables
+    t = read_tables(spark, odd_dir)
+    cat = t.product_catalog.filter("cspcid is not null and pid is not null").dropDuplicates(["cspcid", "pid"])
+    general = Counter(tuple(r) for r in P.apply_promotions(cat, t.promotions).collect())
+    by_key = Counter(tuple(r) for r in P.apply_promotions_by_key(cat, t.promotions).collect())
+    assert by_key == general
