@@ -3,7 +3,6 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
-
 from pricebook import schemas as S
 from pricebook.operators import promotions as P
 from tests.models import promotions_file_by_file, winner
