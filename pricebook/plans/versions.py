@@ -62,6 +62,10 @@ class TableStore:
             last = self.latest(table)
             version = 1 if last is None else last["version"] + 1
         path = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        if partition_by:
+            # Rebalance on the partition columns: few files per folder, and
+            # adaptive execution splits a folder holding most of the rows.
+            df = df.hint("rebalance", *partition_by)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
