@@ -170,3 +170,37 @@ def test_price_changes_on_built_rows(spark):
         ("1", "A", d[4]): (D("12.00000"), D("9.00000"), -25.0),
         ("2", "B", d[1]): (D("0.00000"), D("5.00000"), None),
     }
+
+
+def test_redelivered_workbooks_brute_force(spark, sf001):
+    from pricebook.plans import sheet_queries as SQ
+
+    t = read_tables(spark, sf001)
+    wb = sorted((r.asDict() for r in t.workbooks.collect()), key=lambda r: (r["batch_id"], r["arg_pos"]))
+    cells = defaultdict(set)
+    for r in t.sheet_rows.collect():
+        cells[r.workbook_id].add((r.row_num, tuple(r.cells)))
+    first, exp = {}, {}
+    for w in wb:
+        if w["path"] in first:
+            f = first[w["path"]]
+            ok = w["present"] and f["present"] and cells[w["workbook_id"]] and cells[f["workbook_id"]]
+            same = (cells[w["workbook_id"]] == cells[f["workbook_id"]]) if ok else None
+            exp[w["workbook_id"]] = (w["path"], f["workbook_id"], same)
+        else:
+            first[w["path"]] = w
+    got = {r.workbook_id: (r.path, r.first_id, r.same_cells) for r in SQ.redelivered_workbooks(spark, sf001).collect()}
+    assert got == exp
+
+
+def test_supplier_name_variants_brute_force(spark, odd_dir):
+    from pricebook.plans import sheet_queries as SQ
+
+    names = [r.supplier for r in read_tables(spark, odd_dir).product_catalog.collect() if r.supplier is not None]
+    names += [r.supplier for r in SQ.price_projection(spark, odd_dir).collect() if r.supplier is not None]
+    groups = defaultdict(list)
+    for n in names:
+        groups[" ".join(n.split()).casefold()].append(n)
+    exp = {k: (sorted(set(v)), len(v)) for k, v in groups.items() if len(set(v)) >= 2}
+    got = {r.name_key: (r.variants, r.n_rows) for r in SQ.supplier_name_variants(spark, odd_dir).collect()}
+    assert got == exp
