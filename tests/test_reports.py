@@ -204,3 +204,24 @@ def test_supplier_name_variants_brute_force(spark, odd_dir):
     exp = {k: (sorted(set(v)), len(v)) for k, v in groups.items() if len(set(v)) >= 2}
     got = {r.name_key: (r.variants, r.n_rows) for r in SQ.supplier_name_variants(spark, odd_dir).collect()}
     assert got == exp
+
+
+def test_items_per_month_and_price_counts(spark, sf001):
+    from pricebook.plans import loads as L
+    from pricebook.plans import sheet_queries as SQ
+
+    verdicts = {r.workbook_id: r for r in SQ.multi_file_load(spark, sf001).collect()}
+    rows = [r for r in SQ.price_projection(spark, sf001).collect() if verdicts[r.workbook_id].accepted]
+    months = defaultdict(list)
+    for r in rows:
+        months[r.price_date.replace(day=1)].append(r.cspcid)
+    exp = {m: (len(v), float(len({c for c in v if c is not None}))) for m, v in months.items()}
+    got = {r.month: (r.n_rows, r.n_items) for r in SQ.approx_items_per_month(spark, sf001).collect()}
+    assert got == exp
+    per_file = Counter(r.workbook_id for r in rows)
+    counts = {r.workbook_id: r for r in L.load_counts_report(spark, sf001).collect()}
+    assert set(counts) == {w for w, v in verdicts.items() if v.accepted}
+    for w, c in counts.items():
+        if c.kind == "price":
+            assert c.parsed == c.appended == c.upserted == per_file.get(w, 0)
+            assert c.inserted is None and c.updated is None
