@@ -27,6 +27,7 @@ SKETCHES = 8
 SHINGLES_PER_SKETCH = 2
 #: Members of a bucket are aligned with this many others before them in the bucket's order.
 NEIGHBOURS = 4
+ORDERS = 2
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))[:, None]
@@ -220,9 +221,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     document with a null doc_id is first only where no other has an id.
     Columns of docs named group_id or is_first are replaced.
 
-    Equal texts are compared once. Within a bucket each text is aligned with a
-    few neighbours; buckets whose members are then still apart are laid out
-    again in another order, until a round finds no further link.
+    Equal texts are compared once. In a bucket of up to NEIGHBOURS + 1 texts all
+    are aligned with each other; in a larger one each is aligned with its
+    neighbours in ORDERS different orders, and groups form through them.
     """
     spark = docs.sparkSession
     key = F.md5(F.col("text").cast("string").cast("binary"))
@@ -238,37 +239,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     (texts.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
      .write.parquet(path))
     compared = spark.read.parquet(path)
-    links, roots, turn = None, None, 0
-    while True:
-        ordered = members.repartitionByRange("sketch", F.xxhash64("key", F.lit(turn)), "key").sortWithinPartitions(
-            "sketch", F.xxhash64("key", F.lit(turn)), "key")
+    pairs = None
+    for turn in range(ORDERS):
+        order = ["sketch", F.xxhash64("key", F.lit(turn)), "key"]
         path = scratch_path(spark, "pairs")
-        _candidates(ordered).write.parquet(path)
+        _candidates(members.repartitionByRange(*order).sortWithinPartitions(*order)).write.parquet(path)
         near = spark.read.parquet(path)
         across = near.where("border is not null").select("border", "a").distinct()
         across = across.withColumn("b", F.lead("a").over(Window.partitionBy("border").orderBy(F.xxhash64("a", F.lit(turn)), "a")))
-        pairs = near.where("border is null").select("a", "b").unionByName(across.where("b is not null").select("a", "b"))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        if roots is not None:
-            pairs = (pairs.join(roots.select(F.col("key").alias("a"), F.col("root").alias("_ra")), "a", "left")
-                     .join(roots.select(F.col("key").alias("b"), F.col("root").alias("_rb")), "b", "left")
-                     .where(F.coalesce("_ra", "a") != F.coalesce("_rb", "b")).select("a", "b"))
-        path = scratch_path(spark, "linked")
-        _link(spark, pairs, compared).write.parquet(path)
-        found = spark.read.parquet(path)
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
-        roots, turn = connected(links), turn + 1
-        # What is left: buckets too large for one round to compare all members, with members still apart.
-        apart = (members.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")).groupBy("sketch")
-                 .agg(F.count("*").alias("n"), F.min("root").alias("_a"), F.max("root").alias("_b"))
-                 .where((F.col("n") > NEIGHBOURS + 1) & (F.col("_a") != F.col("_b"))).select("sketch"))
-        path = scratch_path(spark, "buckets")
-        members.join(apart, "sketch", "left_semi").write.parquet(path)
-        members = spark.read.parquet(path)
-        if members.isEmpty():
-            break
+        own = near.where("border is null").select("a", "b").unionByName(across.where("b is not null").select("a", "b"))
+        pairs = own if pairs is None else pairs.unionByName(own)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    path = scratch_path(spark, "linked")
+    _link(spark, pairs, compared).write.parquet(path)
+    roots = connected(spark.read.parquet(path))
     taken = {"group_id", "is_first"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken])
     own = docs.select("doc_id", key.alias("key")).where("key is not null").distinct()
