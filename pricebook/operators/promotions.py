@@ -2,20 +2,17 @@
 
 Keys compare with plain equality, so a key with a NULL part matches nothing
 and is always inserted. Inserted rows get ids above every stored id, derived
-from their workbook and sheet row so that a recomputed task yields the same
-ids.
+from their sheet row and the length of the files before theirs, so that a
+recomputed task yields the same ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook import schemas as S
 
-# Spacing of inserted ids per workbook: row numbers are ints, so ids
-# base + workbook_id * 2**31 + row_num never collide.
-_ROWS_PER_WORKBOOK = 2 ** 31
 # Width in days of the time buckets that the interval join matches on.
 BUCKET_DAYS = 32
 
@@ -37,8 +34,17 @@ def next_id_base(target: DataFrame) -> Column:
     return F.lit((top or 0) + 1).cast("long")
 
 
-def new_ids(base: Column) -> Column:
-    return base + F.col("workbook_id").cast("long") * F.lit(_ROWS_PER_WORKBOOK) + F.col("row_num").cast("long")
+def with_new_ids(rows: DataFrame, all_rows: DataFrame, base: Column) -> DataFrame:
+    """rows with ``id``: base, plus the lengths of the files before theirs, plus the sheet row.
+
+    ``all_rows`` are the merge's rows, one file's length being its last row
+    number. Ids so grow by no more than the rows merged, whatever the
+    workbook ids are. The running sum is over files, one row each.
+    """
+    files = all_rows.groupBy("workbook_id").agg(F.max("row_num").cast("long").alias("_length"))
+    before = Window.orderBy("workbook_id").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("workbook_id", F.coalesce(F.sum("_length").over(before), F.lit(0)).alias("_before"))
+    return rows.join(offsets, "workbook_id").withColumn("id", base + F.col("_before") + F.col("row_num"))
 
 
 def file_order(columns: list[str]) -> Column:
@@ -69,7 +75,7 @@ def insert_missing(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, values=S
     keyed = rows.filter(_all_not_null(key)).join(
         target.filter(_all_not_null(key)).select(*key).distinct(), key, "left_anti")
     fresh = keyed.unionByName(rows.filter(_any_null(key)))
-    return target.unionByName(fresh.select(new_ids(base).alias("id"), *key, *values).select(target.columns))
+    return target.unionByName(with_new_ids(fresh, rows, base).select(target.columns))
 
 
 def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, values=S.PROMO_VALUES,
@@ -119,14 +125,13 @@ def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, value
     inserted = (keyed.withColumn("_file", file_order(rows.columns))
                 .join(info.filter(~is_stored), key)
                 .filter(F.col("_file") == F.col("first_file"))
-                .select(new_ids(base).alias("id"), *key,
+                .select("workbook_id", "row_num", *key,
                         *[F.coalesce(F.col(f"{v}__p"), F.col(v)).alias(v) for v in values]))
-    appended = null_rows.select(new_ids(base).alias("id"), *key, *values)
+    appended = null_rows.select("workbook_id", "row_num", *key, *values)
 
     table = (updated_stored.select(target.columns)
              .unionByName(untouched)
-             .unionByName(inserted.select(target.columns))
-             .unionByName(appended.select(target.columns)))
+             .unionByName(with_new_ids(inserted.unionByName(appended), rows, base).select(target.columns)))
 
     # Counts per file. updated: table rows whose key the file carries, stored
     # or inserted by an earlier file; inserted: rows the file adds.

@@ -120,9 +120,13 @@ def load_counts(inputs: LoadInputs, promo_counts: DataFrame) -> DataFrame:
 
 # --- jobs over a data folder ------------------------------------------------
 
-def _inputs(spark: SparkSession, base_dir: str, keep: bool = True) -> tuple[Tables, LoadInputs]:
+def _inputs(spark: SparkSession, base_dir: str, keep: bool = True, kind: str | None = None) -> tuple[Tables, LoadInputs]:
+    """The stored tables and the assessed runs; with a kind, only runs that hold a file of it."""
     t = read_tables(spark, base_dir)
-    return t, LoadInputs(spark, t.workbooks, t.sheet_rows, keep=keep)
+    workbooks = t.workbooks
+    if kind:
+        workbooks = workbooks.join(workbooks.filter(F.col("kind") == kind).select("batch_id").distinct(), "batch_id", "left_semi")
+    return t, LoadInputs(spark, workbooks, t.sheet_rows, keep=keep)
 
 
 def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableStore:
@@ -135,7 +139,7 @@ def history_load(spark: SparkSession, base_dir: str, store: TableStore | None =
     New rows are written as their own part, partitioned by price_date; the
     stored history is read in place, so only new rows are written.
     """
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PRICE)
     store = _store(spark, "history_load", store)
     new_rows = history_rows(inputs)
     counts = inputs.parsed_counts().filter(F.col("kind") == SH.PRICE)
@@ -154,7 +158,7 @@ def history_load(spark: SparkSession, base_dir: str, store: TableStore | None =
 
 def catalog_load(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Upsert every accepted price file into the stored catalog; publish the new version."""
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PRICE)
     store = _store(spark, "catalog_load", store)
     catalog = C.upsert_catalog(t.product_catalog, inputs.price_rows())
     store.commit("product_catalog", catalog)
@@ -169,7 +173,7 @@ def _no_promo_counts(spark: SparkSession) -> DataFrame:
 
 def promo_load(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """Merge every accepted promotion file into the stored promotions, file by file."""
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PROMO)
     store = _store(spark, "promo_load", store)
     table, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
     store.commit("promotions", table)
@@ -180,7 +184,7 @@ def promo_load(spark: SparkSession, base_dir: str, store: TableStore | None = No
 
 def promo_load_legacy(spark: SparkSession, base_dir: str, store: TableStore | None = None) -> DataFrame:
     """As promo_load, into the legacy table: no province, key (cspcid, date_from, date_to)."""
-    t, inputs = _inputs(spark, base_dir)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PROMO)
     store = _store(spark, "promo_load_legacy", store)
     table, counts = P.upsert_promotions(t.legacy_promotions, inputs.promo_rows("legacy"),
                                         key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)
@@ -227,7 +231,7 @@ def price_refresh_run(spark: SparkSession, base_dir: str, store: TableStore | No
     t, inputs = _inputs(spark, base_dir)
     store = _store(spark, "price_refresh_run", store)
     new_rows = history_rows(inputs)
-    if inputs.verdicts.filter(F.col("accepted") & (F.col("kind") == SH.PRICE)).limit(1).count():
+    if inputs.parsed_counts().filter((F.col("kind") == SH.PRICE) & (F.col("parsed") > 0)).limit(1).count():
         store.commit("price_history_part", new_rows, partition_by=["price_date"])
     store.commit("product_catalog", C.upsert_catalog(t.product_catalog, inputs.price_rows()))
     promos, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
@@ -248,27 +252,27 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PRICE)
     return C.upsert_catalog(t.product_catalog, inputs.price_rows())
 
 
 def promo_update_matched(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
     return P.update_matched(t.promotions, inputs.promo_rows())
 
 
 def promo_insert_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
     return P.insert_missing(t.promotions, inputs.promo_rows())
 
 
 def promo_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
     return P.upsert_promotions(t.promotions, inputs.promo_rows())[0]
 
 
 def promo_upsert_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
     return P.upsert_promotions(t.legacy_promotions, inputs.promo_rows("legacy"),
                                key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)[0]
 
@@ -304,7 +308,7 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     twice gives each row's changes); new keys list their non-NULL values.
     Values are text: dates yyyy-MM-dd, decimals with five places.
     """
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PRICE)
     cols = S.CATALOG_UPSERT_COLUMNS
     folded = C.fold_incoming(inputs.price_rows())
     stored = t.product_catalog.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull())
@@ -328,7 +332,7 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_key_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows with an empty item or UPC before and after a full load, per description."""
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PRICE)
     def null_key(df):
         return df.filter(F.col("cspcid").isNull() | F.col("pid").isNull()).select("description")
     stored = null_key(t.product_catalog).select("description", F.lit(1).alias("s"), F.lit(1).alias("a"))

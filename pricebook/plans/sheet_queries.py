@@ -126,7 +126,7 @@ def redelivered_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("first_id", F.first("workbook_id").over(first))
     redelivered = ranked.filter(F.col("_n") > 1).select("workbook_id", "path", "first_id")
 
-    has_rows = t.sheet_rows.select("workbook_id").distinct().withColumn("_rows", F.lit(True))
+    has_rows = t.sheet_rows.filter("row_num = 1").select("workbook_id").distinct().withColumn("_rows", F.lit(True))
     pairs = (redelivered
              .join(wb.select(F.col("workbook_id").alias("first_id"), F.col("present").alias("_p1")), "first_id")
              .join(wb.select("workbook_id", F.col("present").alias("_p2")), "workbook_id")

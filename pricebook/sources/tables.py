@@ -47,21 +47,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     if name == "workbooks":
         return conform(df, {f.name: f.dataType for f in S.WORKBOOKS_SCHEMA.fields})
     if name == "sheet_rows":
-        return spread(conform(df, {f.name: f.dataType for f in S.SHEET_ROWS_SCHEMA.fields}))
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than there are task slots.
-
-    Per-row typing of sheet cells is CPU work; a table stored as one large
-    file (a few row groups) would otherwise run on a few cores. A large table
-    in many files already has more splits than slots and is left as is, so
-    no shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+        return conform(df, {f.name: f.dataType for f in S.SHEET_ROWS_SCHEMA.fields})
     return df
 
 
@@ -81,8 +67,16 @@ def read_tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(**{name: read_table(spark, base_dir, name) for name in TABLE_NAMES})
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    return spark.read.jdbc(url, table, properties=properties or {})
+def read_jdbc(spark: SparkSession, url: str, table: str, split_by: str | None = None,
+              partitions: int = 16, properties: dict | None = None) -> DataFrame:
+    """Read a database table, in ranges of the number or date column ``split_by`` if one is named."""
+    source = spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {}))
+    if split_by is None:
+        return source.load()
+    low, high = source.load().agg(F.min(split_by).cast("string"), F.max(split_by).cast("string")).first()
+    if low is None or low == high:
+        return source.load()
+    return source.options(partitionColumn=split_by, lowerBound=low, upperBound=high, numPartitions=partitions).load()
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None,

@@ -102,8 +102,9 @@ def _ordered_apply(tracker: _RunTracker, table: str, kind: str, base: DataFrame,
     if not todo:
         return
     earliest = min(todo)
-    # Newest version built only from runs before the earliest new run.
-    keep = [e for e in entries if all(b < earliest for b in e["meta"].get("runs", []))]
+    # Newest version that holds exactly the applied runs before the earliest new run.
+    before = {b for b in applied if b < earliest}
+    keep = [e for e in entries if set(e["meta"].get("runs", [])) == before]
     start = conform(tracker.spark.read.parquet(keep[-1]["path"]), types) if keep else base
     kept_runs = keep[-1]["meta"]["runs"] if keep else []
     # Every applied run missing from the start version is applied again, in order.
