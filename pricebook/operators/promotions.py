@@ -176,6 +176,14 @@ def valid_windows(promotions: DataFrame, keys=("province", "cspcid")) -> DataFra
                              & (F.col("date_from") <= F.col("date_to")))
 
 
+def savings_on(promotions: DataFrame, day: Column) -> DataFrame:
+    """The winning promotion per province and item on one day."""
+    wins = valid_windows(promotions).filter((F.col("date_from") <= day) & (day <= F.col("date_to")))
+    fields = ["id", "date_from", "date_to", "new_price", "price_diff"]
+    best = wins.groupBy("province", "cspcid").agg(F.max_by(F.struct(*fields), winner_rank(True)).alias("w"))
+    return best.select("w.id", "province", "cspcid", "w.date_from", "w.date_to", "w.new_price", "w.price_diff")
+
+
 def _bucket(day: Column, width: int) -> Column:
     return F.floor(F.unix_date(day) / F.lit(width)).cast("long")
 

@@ -284,6 +284,37 @@ def load_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_counts(inputs, counts)
 
 
+def catalog_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per load run, the summed row counts of its accepted files; a run without any has zeros."""
+    names = ["parsed", "appended", "upserted", "inserted", "updated"]
+    workbooks = read_tables(spark, base_dir).workbooks.select("workbook_id", "batch_id")
+    counts = workbooks.join(load_counts_report(spark, base_dir), "workbook_id", "left")
+    return counts.groupBy("batch_id").agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])
+
+
+def promo_load_legacy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per accepted promotion file, the rows its merge into the legacy table inserted and updated."""
+    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
+    _, counts = P.upsert_promotions(t.legacy_promotions, inputs.promo_rows("legacy"),
+                                    key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)
+    return load_counts(inputs, counts).filter(F.col("kind") == SH.PROMO).select("workbook_id", "inserted", "updated")
+
+
+def net_price_list(spark: SparkSession, base_dir: str, list_date: str = "2026-05-01") -> DataFrame:
+    """Each product's latest wholesale price up to a day, the saving in force on that day and the price after it."""
+    t, inputs = _inputs(spark, base_dir, keep=False)
+    day = F.lit(list_date).cast("date")
+    prices = append_history(t.price_history, history_rows(inputs)).filter(
+        F.col("cspcid").isNotNull() & F.col("pid").isNotNull() & (F.col("price_date") <= day))
+    latest = prices.groupBy("cspcid", "pid", "price_date").agg(F.max("wholesale").alias("wholesale")).groupBy("cspcid", "pid").agg(
+        F.max("price_date").alias("price_date"), F.max_by("wholesale", "price_date").alias("wholesale"))
+    promotions, _ = P.upsert_promotions(t.promotions, inputs.promo_rows())
+    savings = P.savings_on(promotions, day).filter(F.col("province") == S.PROVINCE).select("cspcid", F.col("price_diff").alias("saving"))
+    net = F.col("wholesale") - F.coalesce("saving", F.lit(0).cast(S.MONEY))
+    return latest.join(savings, "cspcid", "left").select(
+        "cspcid", "pid", "price_date", "wholesale", "saving", net.cast("decimal(13,5)").alias("net_price"))
+
+
 def catalog_as_of_run(spark: SparkSession, base_dir: str, cutoff: int | None = None) -> DataFrame:
     """The catalog as catalog_load leaves it when only runs up to ``cutoff`` exist.
 

@@ -16,7 +16,6 @@ from pricebook.operators import promotions as P
 from pricebook.operators import sheets as SH
 from pricebook.sources.tables import read_tables
 
-_WINNER_FIELDS = ("id", "date_from", "date_to", "new_price", "price_diff")
 
 
 def apply_promotions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,11 +25,7 @@ def apply_promotions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def savings_in_force_on(spark: SparkSession, base_dir: str, on_date: str = "2024-06-15") -> DataFrame:
     """Winning promotion per (province, item) on one date."""
-    day = F.lit(date.fromisoformat(on_date))
-    wins = P.valid_windows(read_tables(spark, base_dir).promotions).filter(
-        (F.col("date_from") <= day) & (day <= F.col("date_to")))
-    best = wins.groupBy("province", "cspcid").agg(F.max_by(F.struct(*_WINNER_FIELDS), P.winner_rank(True)).alias("w"))
-    return best.select("w.id", "province", "cspcid", "w.date_from", "w.date_to", "w.new_price", "w.price_diff")
+    return P.savings_on(read_tables(spark, base_dir).promotions, F.lit(date.fromisoformat(on_date)))
 
 
 def history_with_savings(spark: SparkSession, base_dir: str, province: str = S.PROVINCE) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import types as T
 # Province code attached to every loaded catalog and promotion row, and the
 # code the older loader wrote.
 PROVINCE = "SK"
-LEGACY_PROVINCE = "SASK"
 
 # Price-sheet headers, in sheet-specification order, with the column each feeds.
 PRICE_HEADERS = [
@@ -41,7 +40,6 @@ PRICE_HEADER_TO_COLUMN = {
     "Units/Case": "multiple",
 }
 # Headers whose cells must not all be empty for a price row to be kept.
-PRICE_PRESENCE_HEADERS = ["Item", "UPC", "Item Description"]
 
 # Promotion-sheet headers, in sheet-specification order.
 PROMO_HEADERS = [
