@@ -160,7 +160,7 @@ class Encoder(dict):
     matrix each, one merge per row and step.
     """
 
-    MOST = 300_000
+    MOST = 150_000
     LONGEST = 32
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -276,7 +276,7 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None, offsets: bool =
         return out
 
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())]
-    return append_columns(docs, fields + [T.StructField("token_offsets", T.BinaryType())] * offsets, compute, drop, 4 << 20)
+    return append_columns(docs, fields + [T.StructField("token_offsets", T.BinaryType())] * offsets, compute, drop, 1 << 20)
 
 
 def decode_tokens(docs: DataFrame, rank_file: str | None = None, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -293,7 +293,7 @@ def decode_tokens(docs: DataFrame, rank_file: str | None = None, drop: tuple[str
         return [pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist()))
                           for x in batch.column("token_ids").to_pylist()], pa.binary())]
 
-    return append_columns(docs, [T.StructField("decoded", T.BinaryType())], compute, drop, 8 << 20)
+    return append_columns(docs, [T.StructField("decoded", T.BinaryType())], compute, drop, 2 << 20)
 
 
 def token_digests(spark, sf_dir: str) -> DataFrame:

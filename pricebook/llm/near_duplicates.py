@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricebook.llm.arrow import slices
 from pricebook.llm.decontamination import words_of
 from pricebook.session import scratch_path
 
@@ -35,7 +36,7 @@ _SEEDS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659
 
 class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         self[word] = h = xxhash.xxh3_64_intdigest(word)
         return h
@@ -129,7 +130,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 def _sketch_rows(texts: DataFrame) -> DataFrame:
     """(sketch, key) of every text."""
     def compute(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
             found = [sketches(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])),
@@ -175,7 +176,7 @@ def _link(spark, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are similar enough."""
     def compute(batches):
         last: tuple = (None, None)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
             good = []
             for a, b in zip(batch.column("text_a").to_pylist(), batch.column("text_b").to_pylist()):
                 if last[0] != b:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricebook.llm.arrow import append_columns, text_only
+from pricebook.llm.arrow import append_columns, slices, text_only
 from pricebook.session import scratch_path
 
 RUN = 3
@@ -86,7 +86,7 @@ def _runs(docs: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("run", T.LongType()), docs.schema["doc_id"], T.StructField("at", T.IntegerType())])
 
     def compute(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
             starts, hashes, rows = [], [], []
             for i, text in enumerate(batch.column("text").to_pylist()):
                 at, _, h = run_hashes(sentences(text)) if text else ((), (), ())
@@ -137,7 +137,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return [pa.array([t for t, _ in done], pa.string()), pa.array([n for _, n in done], pa.int64())]
 
     fields = [T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]
-    return append_columns(joined, fields, compute, drop=("_later",), slice_bytes=8 << 20)
+    return append_columns(joined, fields, compute, drop=("_later",), slice_bytes=4 << 20)
 
 
 def repeated_passages(spark, sf_dir: str) -> DataFrame:
