@@ -128,48 +128,63 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _sketch_rows(texts: DataFrame) -> DataFrame:
-    """(sketch, key) of every text."""
+    """(sketch, near_0, near_1.., key) of every text; near_i are its sketches under the next hash functions."""
+    near = [f"near_{turn}" for turn in range(ORDERS)]
+
     def compute(batches):
         for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
             found = [sketches(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])),
-                                              batch.column("key").take(pa.array(rows))], names=["sketch", "key"])
+            turned = [np.concatenate([*(np.roll(f, -n) for f in found), np.empty(0, np.int64)]) for n in range(ORDERS + 1)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, turned), batch.column("key").take(pa.array(rows))],
+                                             names=["sketch", *near, "key"])
 
-    return texts.mapInArrow(compute, "sketch long, key string")
+    return texts.mapInArrow(compute, "sketch long, " + "".join(f"{n} long, " for n in near) + "key string")
 
 
-def _candidates(members: DataFrame) -> DataFrame:
+def _candidates(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of keys that stand near each other in a bucket.
 
+    A bucket is ordered by a second sketch of its texts, so those that share two
+    stand together even where thousands share the first by a common passage.
     Buckets are laid out in sorted order over all partitions, so a bucket of
     any size is dealt to as many tasks as it needs. A task also returns its
-    first and last member as a pair with no partner, from which buckets that
-    cross a border are joined again.
+    first and last members, from which buckets that cross a border are paired.
     """
+    order = ["sketch", "near", F.xxhash64("key", F.lit(turn)), "key"]
+    members = members.select("sketch", F.col(f"near_{turn}").alias("near"), "key")
+
     def compute(batches):
-        recent: list[tuple[int, str]] = []
-        first = None
+        first: list[tuple[int, int, str]] = []
+        recent: list[tuple[int, int, str]] = []
         for batch in batches:
             left, right = [], []
-            for row in zip(batch.column("sketch").to_pylist(), batch.column("key").to_pylist()):
-                if first is None:
-                    first = row
+            for row in zip(*(batch.column(c).to_pylist() for c in ("sketch", "near", "key"))):
                 if recent and recent[-1][0] != row[0]:
                     recent.clear()
-                for _, key in recent:
-                    if key != row[1]:
-                        left.append(key)
-                        right.append(row[1])
-                recent = recent[1 - NEIGHBOURS:] + [row] if len(recent) >= NEIGHBOURS else recent + [row]
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.string()), pa.array(right, pa.string()),
-                                              pa.nulls(len(left), pa.int64())], names=["a", "b", "border"])
-        if first is not None:
-            ends = [first, recent[-1]]
-            yield pa.RecordBatch.from_arrays([pa.array([k for _, k in ends], pa.string()), pa.nulls(2, pa.string()),
-                                              pa.array([s for s, _ in ends], pa.int64())], names=["a", "b", "border"])
-
-    return members.mapInArrow(compute, "a string, b string, border long")
+                if not first or len(first) < NEIGHBOURS and first[0][0] == row[0]:
+                    first.append(row)
+                left += [other[2] for other in recent]
+                right += [row[2]] * len(recent)
+                recent.append(row)
+                del recent[:-NEIGHBOURS]
+            nothing = pa.nulls(len(left), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.string()), pa.array(right, pa.string()), nothing, nothing],
+                                             names=["a", "b", "sketch", "near"])
+        ends = first + recent
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([r[2] for r in ends], pa.string()), pa.nulls(len(ends), pa.string()),
+             pa.array([r[0] for r in ends], pa.int64()), pa.array([r[1] for r in ends], pa.int64())], names=["a", "b", "sketch", "near"])
+
+    path = scratch_path(members.sparkSession, "pairs")
+    (members.repartitionByRange(*order).sortWithinPartitions(*order)
+     .mapInArrow(compute, "a string, b string, sketch long, near long").write.parquet(path))
+    found = members.sparkSession.read.parquet(path)
+    ends = found.where("b is null").select("sketch", "near", F.col("a").alias("key")).distinct()
+    bucket = Window.partitionBy("sketch").orderBy(*order[1:])
+    across = ends.withColumn("after", F.array(*[F.lead("key", n).over(bucket) for n in range(1, NEIGHBOURS + 1)]))
+    across = across.select(F.col("key").alias("a"), F.explode("after").alias("b"))
+    return found.select("a", "b").unionByName(across).where("b is not null")
 
 
 def _link(spark, pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -224,7 +239,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal texts are compared once. In a bucket of up to NEIGHBOURS + 1 texts all
     are aligned with each other; in a larger one each is aligned with its
-    neighbours in ORDERS different orders, and groups form through them.
+    neighbours in ORDERS different orders, which bring texts together that share
+    a second sketch, and groups form through them.
     """
     spark = docs.sparkSession
     key = F.md5(F.col("text").cast("string").cast("binary"))
@@ -240,16 +256,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     (texts.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
      .write.parquet(path))
     compared = spark.read.parquet(path)
-    pairs = None
-    for turn in range(ORDERS):
-        order = ["sketch", F.xxhash64("key", F.lit(turn)), "key"]
-        path = scratch_path(spark, "pairs")
-        _candidates(members.repartitionByRange(*order).sortWithinPartitions(*order)).write.parquet(path)
-        near = spark.read.parquet(path)
-        across = near.where("border is not null").select("border", "a").distinct()
-        across = across.withColumn("b", F.lead("a").over(Window.partitionBy("border").orderBy(F.xxhash64("a", F.lit(turn)), "a")))
-        own = near.where("border is null").select("a", "b").unionByName(across.where("b is not null").select("a", "b"))
-        pairs = own if pairs is None else pairs.unionByName(own)
+    pairs = _candidates(members, 0)
+    for turn in range(1, ORDERS):
+        pairs = pairs.unionByName(_candidates(members, turn))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     path = scratch_path(spark, "linked")
     _link(spark, pairs, compared).write.parquet(path)

@@ -205,6 +205,16 @@ def test_near_duplicates_against_brute_force(spark):
     assert {i: min(k for k in got if root[k] == root[i]) for i in got} == got
 
 
+def test_near_duplicates_are_found_among_many_texts_with_a_common_passage(spark):
+    passage = prose(5000, 90)
+    texts = []
+    for i in range(300):
+        own = prose(6000 + i, 36)
+        texts += [f"{passage} {own}", f"{passage} {own} changed"]
+    got = near_duplicates.group_near_duplicates(table(spark, list(enumerate(texts)))).collect()
+    assert {r["doc_id"]: r["group_id"] for r in got} == {i: i - i % 2 for i in range(600)}
+
+
 def test_aligned_similarity_is_that_of_the_longest_common_subsequence():
     rng = random.Random(4)
     for _ in range(200):
