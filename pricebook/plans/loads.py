@@ -25,15 +25,14 @@ ORDER_COLS = ["workbook_id", "batch_id", "arg_pos", "file_seq", "row_num"]
 class LoadInputs:
     """Verdicts of all runs and the typed rows of accepted files.
 
-    The sheet rows are bound and typed in one pass, whose result is kept
-    (memory, spilling to disk) and read by everything after it: the run
-    verdicts aggregate it per file, and the loads take its accepted rows by a
-    broadcast join with the accepted files. The verdicts (one row per file)
-    are checkpointed, so no later job recomputes the typing pass for them.
+    A first pass types the sheet rows only to judge them: per file, how many
+    rows there are and whether a cell fails. Its verdicts (one row per file)
+    are checkpointed. The loads then type the rows of accepted files as they
+    read them, so no typed table is held in memory.
     """
 
     def __init__(self, spark: SparkSession, workbooks: DataFrame, sheet_rows: DataFrame,
-                 province: str = S.PROVINCE, keep: bool = True):
+                 province: str = S.PROVINCE):
         checkpoint_root(spark)
         self.spark = spark
         self.province = province
@@ -43,11 +42,6 @@ class LoadInputs:
             SH.price_projection(manifest, sheet_rows, manifest_rows=self.n_files))
         self.promo_typed = SH.type_promo_rows(
             SH.promo_projection(manifest, sheet_rows, province=province, manifest_rows=self.n_files))
-        if keep:
-            # Jobs that write their result release these once written; jobs that
-            # return a lazy result (keep=False) read the sheet rows again instead.
-            self.price_typed = self.price_typed.persist()
-            self.promo_typed = self.promo_typed.persist()
         stats = (self.price_typed.select("workbook_id", "ok")
                  .unionByName(self.promo_typed.select("workbook_id", "ok"))
                  .groupBy("workbook_id")
@@ -85,10 +79,6 @@ class LoadInputs:
         """
         return self.verdicts.filter("accepted").select("workbook_id", "kind", "parsed")
 
-    def release(self) -> None:
-        self.price_typed.unpersist()
-        self.promo_typed.unpersist()
-
 
 def empty(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
@@ -120,13 +110,13 @@ def load_counts(inputs: LoadInputs, promo_counts: DataFrame) -> DataFrame:
 
 # --- jobs over a data folder ------------------------------------------------
 
-def _inputs(spark: SparkSession, base_dir: str, keep: bool = True, kind: str | None = None) -> tuple[Tables, LoadInputs]:
+def _inputs(spark: SparkSession, base_dir: str, kind: str | None = None) -> tuple[Tables, LoadInputs]:
     """The stored tables and the assessed runs; with a kind, only runs that hold a file of it."""
     t = read_tables(spark, base_dir)
     workbooks = t.workbooks
     if kind:
         workbooks = workbooks.join(workbooks.filter(F.col("kind") == kind).select("batch_id").distinct(), "batch_id", "left_semi")
-    return t, LoadInputs(spark, workbooks, t.sheet_rows, keep=keep)
+    return t, LoadInputs(spark, workbooks, t.sheet_rows)
 
 
 def _store(spark: SparkSession, name: str, store: TableStore | None) -> TableStore:
@@ -149,7 +139,6 @@ def history_load(spark: SparkSession, base_dir: str, store: TableStore | None =
         parts.append(store.commit("price_history_part", new_rows, partition_by=["price_date"],
                                   rows=int(appended)))
     store.commit("load_counts", counts.withColumnRenamed("parsed", "appended"))
-    inputs.release()
     result = conform(t.price_history, S.HISTORY_TYPES)
     for p in parts:
         result = result.unionByName(conform(spark.read.parquet(p), S.HISTORY_TYPES))
@@ -163,7 +152,6 @@ def catalog_load(spark: SparkSession, base_dir: str, store: TableStore | None =
     catalog = C.upsert_catalog(t.product_catalog, inputs.price_rows())
     store.commit("product_catalog", catalog)
     store.commit("load_counts", load_counts(inputs, _no_promo_counts(spark)).filter(F.col("kind") == SH.PRICE))
-    inputs.release()
     return store.read("product_catalog")
 
 
@@ -178,7 +166,6 @@ def promo_load(spark: SparkSession, base_dir: str, store: TableStore | None = No
     table, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
     store.commit("promotions", table)
     store.commit("load_counts", load_counts(inputs, counts).filter(F.col("kind") == SH.PROMO))
-    inputs.release()
     return store.read("promotions")
 
 
@@ -190,7 +177,6 @@ def promo_load_legacy(spark: SparkSession, base_dir: str, store: TableStore | No
                                         key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)
     store.commit("legacy_promotions", table)
     store.commit("load_counts", load_counts(inputs, counts).filter(F.col("kind") == SH.PROMO))
-    inputs.release()
     return store.read("legacy_promotions")
 
 
@@ -213,7 +199,7 @@ def catalog_with_savings(spark: SparkSession, base_dir: str) -> DataFrame:
     have unique keys, so the savings are attached in one pass over them; the
     whole job after the run verdicts is a single lazy plan.
     """
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir)
     catalog = C.upsert_catalog(empty(spark, S.CATALOG_SCHEMA), inputs.price_rows())
     keyed = catalog.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull())
     promos, _ = P.upsert_promotions(empty(spark, S.PROMO_SCHEMA), inputs.promo_rows(), id_base=F.lit(1))
@@ -237,7 +223,6 @@ def price_refresh_run(spark: SparkSession, base_dir: str, store: TableStore | No
     promos, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
     store.commit("promotions", promos)
     store.commit("load_counts", load_counts(inputs, counts))
-    inputs.release()
     catalog = conform(store.read("product_catalog"), S.CATALOG_TYPES)
     applied = P.apply_promotions(catalog, conform(store.read("promotions"), S.PROMO_TYPES))
     store.commit("product_catalog", applied.drop("matched"))
@@ -252,34 +237,34 @@ def history_append(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PRICE)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PRICE)
     return C.upsert_catalog(t.product_catalog, inputs.price_rows())
 
 
 def promo_update_matched(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PROMO)
     return P.update_matched(t.promotions, inputs.promo_rows())
 
 
 def promo_insert_missing(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PROMO)
     return P.insert_missing(t.promotions, inputs.promo_rows())
 
 
 def promo_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PROMO)
     return P.upsert_promotions(t.promotions, inputs.promo_rows())[0]
 
 
 def promo_upsert_legacy(spark: SparkSession, base_dir: str) -> DataFrame:
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PROMO)
     return P.upsert_promotions(t.legacy_promotions, inputs.promo_rows("legacy"),
                                key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)[0]
 
 
 def load_counts_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted workbook: rows parsed, appended, upserted, inserted, updated."""
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir)
     _, counts = P.upsert_promotions(t.promotions, inputs.promo_rows())
     return load_counts(inputs, counts)
 
@@ -294,7 +279,7 @@ def catalog_load_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def promo_load_legacy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted promotion file, the rows its merge into the legacy table inserted and updated."""
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PROMO)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PROMO)
     _, counts = P.upsert_promotions(t.legacy_promotions, inputs.promo_rows("legacy"),
                                     key=S.LEGACY_PROMO_KEY, values=S.LEGACY_PROMO_VALUES)
     return load_counts(inputs, counts).filter(F.col("kind") == SH.PROMO).select("workbook_id", "inserted", "updated")
@@ -302,7 +287,7 @@ def promo_load_legacy_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def net_price_list(spark: SparkSession, base_dir: str, list_date: str = "2026-05-01") -> DataFrame:
     """Each product's latest wholesale price up to a day, the saving in force on that day and the price after it."""
-    t, inputs = _inputs(spark, base_dir, keep=False)
+    t, inputs = _inputs(spark, base_dir)
     day = F.lit(list_date).cast("date")
     prices = append_history(t.price_history, history_rows(inputs)).filter(
         F.col("cspcid").isNotNull() & F.col("pid").isNotNull() & (F.col("price_date") <= day))
@@ -315,6 +300,31 @@ def net_price_list(spark: SparkSession, base_dir: str, list_date: str = "2026-05
         "cspcid", "pid", "price_date", "wholesale", "saving", net.cast("decimal(13,5)").alias("net_price"))
 
 
+def promo_price_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored promotions whose base price is no list price of the item when they start."""
+    t, inputs = _inputs(spark, base_dir)
+    return base_price_mismatches(t.promotions, append_history(t.price_history, history_rows(inputs)))
+
+
+def base_price_mismatches(promotions: DataFrame, history: DataFrame) -> DataFrame:
+    """Promotions with the number and range of the item's list prices, where none equals their base price.
+
+    A UPC's list price holds from its list date until the next one; where a
+    date lists it more than once, the largest price counts.
+    """
+    item = ["cspcid", "pid"]
+    daily = (history.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull() & F.col("wholesale").isNotNull())
+             .groupBy(*item, "price_date").agg(F.max("wholesale").alias("wholesale")))
+    listed = daily.withColumn("until", F.lead("price_date").over(Window.partitionBy(*item).orderBy("price_date")))
+    promos = promotions.filter((F.col("province") == S.PROVINCE) & F.col("date_from").isNotNull() & F.col("new_price").isNotNull())
+    promos = promos.select("id", "cspcid", "date_from", "new_price")
+    in_force = (F.col("price_date") <= F.col("date_from")) & (F.col("until").isNull() | (F.col("date_from") < F.col("until")))
+    return (promos.join(listed, "cspcid").filter(in_force).groupBy(*promos.columns)
+            .agg(F.count("*").alias("n_upcs"), F.min("wholesale").alias("lowest_price"), F.max("wholesale").alias("highest_price"),
+                 F.bool_or(F.col("wholesale") == F.col("new_price")).alias("agrees"))
+            .filter(~F.col("agrees")).drop("agrees"))
+
+
 def catalog_as_of_run(spark: SparkSession, base_dir: str, cutoff: int | None = None) -> DataFrame:
     """The catalog as catalog_load leaves it when only runs up to ``cutoff`` exist.
 
@@ -328,7 +338,7 @@ def catalog_as_of_run(spark: SparkSession, base_dir: str, cutoff: int | None = N
         cutoff = ranked.filter(F.col("_pos") == (n + 1) // 2).first()["batch_id"] if n else None
     workbooks = t.workbooks.filter(F.col("batch_id") <= F.lit(cutoff)) if cutoff is not None \
         else t.workbooks.limit(0)
-    inputs = LoadInputs(spark, workbooks, t.sheet_rows, keep=False)
+    inputs = LoadInputs(spark, workbooks, t.sheet_rows)
     return C.upsert_catalog(t.product_catalog, inputs.price_rows())
 
 
@@ -339,21 +349,13 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     twice gives each row's changes); new keys list their non-NULL values.
     Values are text: dates yyyy-MM-dd, decimals with five places.
     """
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PRICE)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PRICE)
     cols = S.CATALOG_UPSERT_COLUMNS
     folded = C.fold_incoming(inputs.price_rows())
-    stored = t.product_catalog.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull())
-    old_new = stored.join(folded, S.CATALOG_KEY, "inner").select(
+    stored = t.product_catalog.filter(F.col("cspcid").isNotNull() & F.col("pid").isNotNull()).withColumn("_stored", F.lit(True))
+    both = stored.join(folded, S.CATALOG_KEY, "right").select(
         *S.CATALOG_KEY,
-        *[F.struct(F.col(f"`{c}`").cast("string").alias("o"),
-                   F.coalesce(F.col(f"{c}__last"), F.col(f"`{c}`")).cast("string").alias("n")).alias(c)
-          for c in cols])
-    fresh = folded.join(stored.select(*S.CATALOG_KEY).distinct(), S.CATALOG_KEY, "left_anti").select(
-        *S.CATALOG_KEY,
-        *[F.struct(F.lit(None).cast("string").alias("o"),
-                   F.coalesce(F.col(f"{c}__last"), F.col(f"{c}__first")).cast("string").alias("n")).alias(c)
-          for c in cols])
-    both = old_new.unionByName(fresh)
+        *[F.struct(F.col(f"`{c}`").cast("string").alias("o"), C.new_value(c).cast("string").alias("n")).alias(c) for c in cols])
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`.o").alias("old_value"),
                                          F.col(f"`{c}`.n").alias("new_value")) for c in cols]))
     return (both.select(*S.CATALOG_KEY, cells.alias("d"))
@@ -363,7 +365,7 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def null_key_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows with an empty item or UPC before and after a full load, per description."""
-    t, inputs = _inputs(spark, base_dir, keep=False, kind=SH.PRICE)
+    t, inputs = _inputs(spark, base_dir, kind=SH.PRICE)
     def null_key(df):
         return df.filter(F.col("cspcid").isNull() | F.col("pid").isNull()).select("description")
     stored = null_key(t.product_catalog).select("description", F.lit(1).alias("s"), F.lit(1).alias("a"))

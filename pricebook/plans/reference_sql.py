@@ -22,7 +22,7 @@ _PARTS = {
 for _name in ("header_check", "price_blank_filter", "promo_blank_filter", "price_projection", "hierarchy_split",
               "type_coercion", "promo_type_coercion", "duplicate_keys_in_file", "upc_conflicts",
               "late_file_report", "header_layouts", "null_key_growth", "bad_row_quarantine", "promo_lookup",
-              "promo_projection", "promo_projection_legacy", "province_tag"):
+              "promo_projection", "promo_projection_legacy", "province_tag", "promo_price_mismatches"):
     _PARTS[_name] = ["accepted_rows", _name]
 # Statements over the stored tables alone.
 for _name in ("filename_date", "orphan_promotions", "legacy_promotions_as_current", "legacy_promotions_unmigrated",

@@ -154,7 +154,7 @@ def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     maximum is over the file manifest, not over sheet rows.
     """
     t = read_tables(spark, base_dir)
-    inputs = LoadInputs(spark, t.workbooks, t.sheet_rows, keep=False)
+    inputs = LoadInputs(spark, t.workbooks, t.sheet_rows)
     files = inputs.verdicts.filter(F.col("accepted") & (F.col("kind") == SH.PRICE)) \
         .select("workbook_id", "path", "price_date", "batch_id", "arg_pos")
     before = Window.orderBy("batch_id", "arg_pos").rowsBetween(Window.unboundedPreceding, -1)
@@ -206,7 +206,7 @@ def approx_items_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     count is exact, which also meets the approximate bound.
     """
     t = read_tables(spark, base_dir)
-    inputs = LoadInputs(spark, t.workbooks, t.sheet_rows, keep=False)
+    inputs = LoadInputs(spark, t.workbooks, t.sheet_rows)
     rows = inputs.price_rows().select(F.trunc("price_date", "month").alias("month"), "cspcid")
     n_rows = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
     items = (rows.filter(F.col("cspcid").isNotNull()).select("month", "cspcid").distinct()
@@ -222,7 +222,7 @@ def load_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     verdicts (one row per file).
     """
     t = read_tables(spark, base_dir)
-    v = LoadInputs(spark, t.workbooks, t.sheet_rows, keep=False).verdicts
+    v = LoadInputs(spark, t.workbooks, t.sheet_rows).verdicts
     faulty = F.col("reason").isNotNull() & (F.col("reason") != "after_failure")
     return (v.groupBy("batch_id")
             .agg(F.sort_array(F.collect_set("kind")).alias("kinds"),

@@ -32,6 +32,10 @@ class TableStore:
         self.log_path = f"{self.root}/_log"
         self._entries: list[dict] | None = None
 
+    def folder(self, table: str) -> str:
+        """Where the versions of a table lie, each in a folder of its own."""
+        return f"{self.root}/{table}"
+
     def log(self) -> DataFrame:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
@@ -61,7 +65,7 @@ class TableStore:
         if version is None:
             last = self.latest(table)
             version = 1 if last is None else last["version"] + 1
-        path = f"{self.root}/{table}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder(table)}/version={version:06d}-{uuid.uuid4().hex[:8]}"
         if partition_by:
             # Rebalance on the partition columns: few files per folder, and
             # adaptive execution splits a folder holding most of the rows.

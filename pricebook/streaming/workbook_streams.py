@@ -82,7 +82,7 @@ def stream_history(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
         todo = [r for r in tracker.complete_runs(SH.PRICE) if r not in done]
         if not todo:
             return
-        inputs = LoadInputs(spark, tracker.workbooks(todo), sheet_rows, keep=False)
+        inputs = LoadInputs(spark, tracker.workbooks(todo), sheet_rows)
         rows = inputs.price_rows().select(*[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS])
         version = len(tracker.store.entries("price_history_part")) + 1
         if rows.limit(1).count():
@@ -97,21 +97,23 @@ def stream_history(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
 def _ordered_apply(tracker: _RunTracker, table: str, kind: str, base: DataFrame, types: dict, apply) -> None:
     """Apply complete runs not yet in ``table`` in batch_id order, rebuilding after a late run."""
     entries = tracker.store.entries(table)
-    applied = sorted({b for e in entries for b in e["meta"].get("runs", [])})
+    # An entry names the version it started from and the runs applied to that.
+    held: dict[int | None, set[int]] = {None: set()}
+    for e in entries:
+        held[e["version"]] = held[e["meta"]["start"]] | set(e["meta"]["runs"])
+    applied = held[entries[-1]["version"]] if entries else set()
     todo = [r for r in tracker.complete_runs(kind) if r not in applied]
     if not todo:
         return
-    earliest = min(todo)
     # Newest version that holds exactly the applied runs before the earliest new run.
-    before = {b for b in applied if b < earliest}
-    keep = [e for e in entries if set(e["meta"].get("runs", [])) == before]
-    start = conform(tracker.spark.read.parquet(keep[-1]["path"]), types) if keep else base
-    kept_runs = keep[-1]["meta"]["runs"] if keep else []
+    before = {b for b in applied if b < min(todo)}
+    keep = next((e for e in reversed(entries) if held[e["version"]] == before), None)
+    start = conform(tracker.spark.read.parquet(keep["path"]), types) if keep else base
     # Every applied run missing from the start version is applied again, in order.
-    runs = sorted(set(todo) | (set(applied) - set(kept_runs)))
+    runs = sorted(set(todo) | (applied - before if keep else applied))
     result = apply(start, tracker.workbooks(runs))
     version = (entries[-1]["version"] + 1) if entries else 1
-    tracker.store.commit(table, result, version=version, runs=kept_runs + runs)
+    tracker.store.commit(table, result, version=version, start=keep and keep["version"], runs=runs)
 
 
 def stream_catalog(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame, catalog: DataFrame,
@@ -120,7 +122,7 @@ def stream_catalog(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        return C.upsert_catalog(start, LoadInputs(spark, workbooks, sheet_rows, keep=False).price_rows())
+        return C.upsert_catalog(start, LoadInputs(spark, workbooks, sheet_rows).price_rows())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tracker.record(batch, batch_id)
@@ -138,7 +140,7 @@ def stream_promotions(spark: SparkSession, landing_dir: str, sheet_rows: DataFra
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        rows = LoadInputs(spark, workbooks, sheet_rows, keep=False).promo_rows()
+        rows = LoadInputs(spark, workbooks, sheet_rows).promo_rows()
         return P.upsert_promotions(start, rows)[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -52,6 +52,7 @@ JOBS = {
     "promo_projection": SQ.promo_projection,
     "promo_projection_legacy": SQ.promo_projection_legacy,
     "province_tag": SQ.province_tag,
+    "promo_price_mismatches": L.promo_price_mismatches,
 }
 HEAVY = {"multi_file_load", "catalog_load", "catalog_upsert", "catalog_with_savings"}
 

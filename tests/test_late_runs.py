@@ -14,8 +14,8 @@ class _Tracker:
         self.store = SimpleNamespace(entries=lambda table: self.versions, commit=self.commit)
         self.spark = SimpleNamespace(read=SimpleNamespace(parquet=lambda path: path))
 
-    def commit(self, table, result, version, runs):
-        self.versions.append({"version": version, "path": result, "meta": {"runs": runs}})
+    def commit(self, table, result, version, start, runs):
+        self.versions.append({"version": version, "path": result, "meta": {"start": start, "runs": runs}})
 
     def complete_runs(self, kind):
         return sorted(self.arrived)
