@@ -187,6 +187,7 @@ def lto_populate(spark: SparkSession, base_dir: str, store: TableStore | None =
     applied = P.apply_promotions(t.product_catalog, t.promotions).cache()
     matched = applied.filter("matched").count()
     store.commit("product_catalog", applied.drop("matched"), matched=int(matched))
+    applied.unpersist()
     return store.read("product_catalog")
 
 

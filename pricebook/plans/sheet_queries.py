@@ -201,18 +201,15 @@ def supplier_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_items_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and distinct items per month of accepted price sheets.
 
-    Distinct items are counted by first reducing to distinct (month, item)
-    pairs, a partial aggregation whose size is bounded by items x months; the
-    count is exact, which also meets the approximate bound.
+    Rows are first counted per month and item, a partial aggregation whose
+    size is bounded by items x months, and both figures come from that. The
+    count of items is exact, which also meets the approximate bound.
     """
     t = read_tables(spark, base_dir)
     inputs = LoadInputs(spark, t.workbooks, t.sheet_rows)
-    rows = inputs.price_rows().select(F.trunc("price_date", "month").alias("month"), "cspcid")
-    n_rows = rows.groupBy("month").agg(F.count(F.lit(1)).alias("n_rows"))
-    items = (rows.filter(F.col("cspcid").isNotNull()).select("month", "cspcid").distinct()
-             .groupBy("month").agg(F.count(F.lit(1)).cast("double").alias("n_items")))
-    return n_rows.join(items, "month", "left").select(
-        F.col("month").cast("date"), "n_rows", F.coalesce("n_items", F.lit(0.0)).alias("n_items"))
+    per_item = (inputs.price_rows().groupBy(F.trunc("price_date", "month").alias("month"), "cspcid")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return per_item.groupBy("month").agg(F.sum("n").alias("n_rows"), F.count("cspcid").cast("double").alias("n_items"))
 
 
 def load_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
