@@ -62,6 +62,12 @@ class _RunTracker:
         return self.arrivals().filter(F.col("batch_id").isin(runs)).select(*S.WORKBOOKS_SCHEMA.fieldNames())
 
 
+def _near(sheet_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Sheet rows in the id range of some workbooks; the scan skips row groups outside it."""
+    low, high = workbooks.agg(F.min("workbook_id"), F.max("workbook_id")).first()
+    return sheet_rows.filter(F.col("workbook_id").between(low, high))
+
+
 def _start(spark: SparkSession, landing_dir: str, state_dir: str, handler, max_files: int) -> None:
     stream = (spark.readStream.schema(LANDING_SCHEMA).option("maxFilesPerTrigger", max_files)
               .parquet(landing_dir))
@@ -82,7 +88,8 @@ def stream_history(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
         todo = [r for r in tracker.complete_runs(SH.PRICE) if r not in done]
         if not todo:
             return
-        inputs = LoadInputs(spark, tracker.workbooks(todo), sheet_rows)
+        workbooks = tracker.workbooks(todo)
+        inputs = LoadInputs(spark, workbooks, _near(sheet_rows, workbooks))
         rows = inputs.price_rows().select(*[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS])
         version = len(tracker.store.entries("price_history_part")) + 1
         if rows.limit(1).count():
@@ -122,7 +129,7 @@ def stream_catalog(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        return C.upsert_catalog(start, LoadInputs(spark, workbooks, sheet_rows).price_rows())
+        return C.upsert_catalog(start, LoadInputs(spark, workbooks, _near(sheet_rows, workbooks)).price_rows())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tracker.record(batch, batch_id)
@@ -140,7 +147,7 @@ def stream_promotions(spark: SparkSession, landing_dir: str, sheet_rows: DataFra
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        rows = LoadInputs(spark, workbooks, sheet_rows).promo_rows()
+        rows = LoadInputs(spark, workbooks, _near(sheet_rows, workbooks)).promo_rows()
         return P.upsert_promotions(start, rows)[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
