@@ -6,6 +6,10 @@ Texts share a sketch only if they share these shingles and their order, so the
 chance follows edit similarity. Texts with a sketch in common are aligned, and
 those whose aligned shingles make up at least 0.8 of all their shingles are
 linked. Linked texts form a group.
+
+Where many texts share a sketch, each is first aligned with its neighbours and
+with the text that holds most of what is common there. Then every pair that is
+still apart is aligned too, unless shingle counts rule out that it is similar.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ SHINGLES_PER_SKETCH = 2
 #: Members of a bucket are aligned with this many others before them in the bucket's order.
 NEIGHBOURS = 4
 ORDERS = 2
+#: Texts are counted per shingle in so many slots; shingles that share one only make the search slower.
+SLOTS = 1 << 21
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SEEDS = (np.arange(1, SKETCHES + 1, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93))[:, None]
@@ -187,6 +193,85 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     return found.select("a", "b").unionByName(across).where("b is not null")
 
 
+def _text_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts hold the shingles of each slot."""
+    def compute(batches):
+        for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
+            found = [np.unique(_slots(numbered(shingles(t)))) for t in batch.column("text").to_pylist()]
+            slot, n = np.unique(np.concatenate([*found, np.empty(0, np.int64)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int64()), pa.array(n, pa.int64())], names=["slot", "n"])
+
+    rows = texts.select("text").mapInArrow(compute, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    counts = np.ones(SLOTS, np.int64)
+    counts[rows["slot"].to_numpy(np.int64)] = rows["n"]
+    return counts
+
+
+def _slots(found: np.ndarray) -> np.ndarray:
+    return (found % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _with_centres(members: DataFrame, texts: DataFrame, counts) -> DataFrame:
+    """Pairs of every member with the centre of its bucket, and of the parts of it that share a second sketch.
+
+    The centre is the text with the most common shingles after those that only it holds are taken off.
+    """
+    def compute(batches):
+        often = 1 + 2 * counts.value.mean()
+        for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
+            common = [counts.value[_slots(numbered(shingles(t)))] > often for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([2 * int(c.sum()) - len(c) for c in common], pa.int64())],
+                                             names=["key", "common"])
+
+    path = scratch_path(members.sparkSession, "common")
+    members.join(texts.select("key", "text").mapInArrow(compute, "key string, common long"), "key").write.parquet(path)
+    members = members.sparkSession.read.parquet(path)
+    pairs = None
+    for part in (["sketch"], *(["sketch", f"near_{turn}"] for turn in range(ORDERS))):
+        centres = members.groupBy(*part).agg(F.max(F.struct("common", "key"))["key"].alias("a"))
+        found = members.join(centres, part).select("a", F.col("key").alias("b")).where("a != b")
+        pairs = found if pairs is None else pairs.unionByName(found)
+    return pairs
+
+
+def _still_apart(texts: DataFrame, counts) -> DataFrame:
+    """All pairs of texts (key, root, text) with different roots that can be similar.
+
+    With the shingles of all texts in one order, two similar texts share one of
+    their first ones, and enough are left from there on. Rare shingles come
+    first, so texts that only have a common passage do not meet.
+    """
+    def compute(batches):
+        for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
+            tokens, left, size = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+            for text in batch.column("text").to_pylist():
+                found = numbered(shingles(text))
+                first = len(found) - int(np.ceil(SIMILARITY * len(found) - 1e-6)) + 1
+                tokens.append(found[np.lexsort((found, counts.value[_slots(found)]))[:first]])
+                left.append(len(found) - np.arange(len(tokens[-1])))
+                size.append(len(found))
+            times = [len(t) for t in tokens[1:]]
+            rows = pa.array(np.repeat(np.arange(len(size)), times))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(left)), pa.array(np.repeat(np.array(size, np.int64), times)),
+                 batch.column("key").take(rows), batch.column("root").take(rows)], names=["shingle", "left", "size", "key", "root"])
+
+    spark = texts.sparkSession
+    path = scratch_path(spark, "first_shingles")
+    texts.select("key", "root", "text").mapInArrow(compute, "shingle long, left long, size long, key string, root string").write.parquet(path)
+    rows = spark.read.parquet(path)
+    # One of two texts with different roots is outside the largest group that has the shingle.
+    largest = (rows.groupBy("shingle", "root").count().groupBy("shingle")
+               .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("roots")).where("roots > 1").drop("roots"))
+    one = rows.join(largest, "shingle").where("root != largest").drop("largest")
+    one, other = (side.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("left", "size", "key", "root")])
+                  for name, side in (("a", one), ("b", rows)))
+    least = SIMILARITY / (1 + SIMILARITY)
+    return (one.join(other, "shingle").where("root_a != root_b")
+            .where(F.least("left_a", "left_b") >= least * (F.col("size_a") + F.col("size_b")) - 1e-6)
+            .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
+
+
 def _link(spark, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are similar enough."""
     def compute(batches):
@@ -237,10 +322,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     document with a null doc_id is first only where no other has an id.
     Columns of docs named group_id or is_first are replaced.
 
-    Equal texts are compared once. In a bucket of up to NEIGHBOURS + 1 texts all
-    are aligned with each other; in a larger one each is aligned with its
-    neighbours in ORDERS different orders, which bring texts together that share
-    a second sketch, and groups form through them.
+    Equal texts are compared once. Texts that share a sketch are either aligned,
+    already in one group, or too different by their shingle counts.
     """
     spark = docs.sparkSession
     key = F.md5(F.col("text").cast("string").cast("binary"))
@@ -259,10 +342,30 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = _candidates(members, 0)
     for turn in range(1, ORDERS):
         pairs = pairs.unionByName(_candidates(members, turn))
+    large = members.groupBy("sketch").count().where(F.col("count") > NEIGHBOURS + 1).select("sketch")
+    path = scratch_path(spark, "large")
+    members.join(large, "sketch").write.parquet(path)
+    large = spark.read.parquet(path)
+    any_large = not large.isEmpty()
+    if any_large:
+        in_large = compared.join(large.select("key").distinct(), "key", "left_semi")
+        counts = spark.sparkContext.broadcast(_text_counts(in_large))
+        pairs = pairs.unionByName(_with_centres(large, in_large, counts))
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     path = scratch_path(spark, "linked")
     _link(spark, pairs, compared).write.parquet(path)
     roots = connected(spark.read.parquet(path))
+    if any_large:
+        path = scratch_path(spark, "rooted")
+        large.select("sketch", "key").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")).write.parquet(path)
+        rooted = spark.read.parquet(path)
+        apart = rooted.groupBy("sketch").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("sketch")
+        apart = compared.join(rooted.join(apart, "sketch").select("key", "root").distinct(), "key")
+        path = scratch_path(spark, "linked")
+        _link(spark, _still_apart(apart, counts), compared).write.parquet(path)
+        more = spark.read.parquet(path)
+        if not more.isEmpty():
+            roots = connected(more.unionByName(roots.select(F.col("key").alias("a"), F.col("root").alias("b"))))
     taken = {"group_id", "is_first"}
     docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken])
     own = docs.select("doc_id", key.alias("key")).where("key is not null").distinct()

@@ -215,6 +215,42 @@ def test_near_duplicates_are_found_among_many_texts_with_a_common_passage(spark)
     assert {r["doc_id"]: r["group_id"] for r in got} == {i: i - i % 2 for i in range(600)}
 
 
+def test_copies_that_are_similar_only_to_their_original_share_its_group(spark):
+    rng = random.Random(5)
+    original = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+    texts = [" ".join(original)]
+    for i in range(600):
+        copy = original.copy()
+        for k, at in enumerate(rng.sample(range(300), 5)):
+            copy[at] = f"new{i}x{k}"
+        texts.append(" ".join(copy))
+    shingles = [near_duplicates.shingles(t) for t in texts]
+    assert all(near_duplicates.aligned_similarity(shingles[0], s) >= 0.8 for s in shingles)
+    assert sum(near_duplicates.aligned_similarity(shingles[1], s) >= 0.8 for s in shingles) < 60
+    docs = table(spark, enumerate(texts))
+    assert {r["group_id"] for r in near_duplicates.group_near_duplicates(docs).collect()} == {0}
+
+
+def test_pairs_that_are_still_apart_include_every_similar_one(spark):
+    rng = random.Random(6)
+    common = [f"c{i}" for i in range(60)]
+    texts = []
+    for i in range(60):
+        text = common + [f"t{i}w{k}" for k in range(60)]
+        for _ in range(3):
+            texts.append(" ".join(text))
+            text = text.copy()
+            text[rng.randrange(120)] = f"new{len(texts)}"
+    shingles = [near_duplicates.shingles(t) for t in texts]
+    similar = {(f"{a:03}", f"{b:03}") for b in range(len(texts)) for a in range(b)
+               if near_duplicates.aligned_similarity(shingles[a], shingles[b]) >= 0.8}
+    rows = spark.createDataFrame([(f"{i:03}", f"{i:03}", t) for i, t in enumerate(texts)], "key string, root string, text string")
+    counts = spark.sparkContext.broadcast(near_duplicates._text_counts(rows))
+    found = {(r["a"], r["b"]) for r in near_duplicates._still_apart(rows, counts).collect()}
+    assert len(similar) >= 120 and similar <= found
+    assert len(found) < 2 * len(similar)
+
+
 def test_aligned_similarity_is_that_of_the_longest_common_subsequence():
     rng = random.Random(4)
     for _ in range(200):
