@@ -37,12 +37,17 @@ MANY_LINKS = 0.3
 
 # Elements whose content is never text of the page.
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|title|noscript|template|svg|iframe|object|select|textarea|button)\b[^>]*>"
-    r".*?(?:</\1\s*>|\Z)", re.I | re.S)
+    r"<(?:!--|(script|style|head|title|noscript|template|svg|iframe|object|select|textarea|button)\b([^>]*)>)", re.I)
+# Their content is no markup, so without an end tag it goes on to the end of the page.
+_RAW = frozenset("script style textarea iframe".split())
+# A new one of these ends an open one.
+_NOT_NESTED = frozenset("head title svg select button".split())
+_SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/\Z""")
 _TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
 _REGIONS = frozenset("article main section div nav header footer aside form menu dialog ul ol dl table figure fieldset".split())
 _BREAKS = _REGIONS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre address hr body html figcaption details summary center".split())
+_BREAK_TAG = re.compile(rf"</?(?:head|{'|'.join(sorted(_BREAKS))})\b", re.I)
 _AROUND = frozenset("nav footer aside form menu dialog".split())
 # Names in class, id and role that mark menus, notices, adverts, comments and the like.
 _LABELS = re.compile(
@@ -53,9 +58,48 @@ _LABELS = re.compile(
 GOOD, BAD, OPEN = 1, 0, None
 
 
+def without_hidden(page: str) -> str:
+    """The page without comments and elements that are never text.
+
+    An element whose end tag is missing ends at the next block, a head at once,
+    as the elements in it are hidden themselves. A self-closed tag is empty
+    unless an end tag of its own follows.
+    """
+    nearest: dict[str, tuple[int, int]] = {}
+
+    def following(pattern: str | re.Pattern, start: int) -> tuple[int, int]:
+        """Start and end of the next match; both lie behind the page if there is none."""
+        if nearest.get(pattern, (-1, -1))[0] < start:
+            found = re.compile(pattern, re.I).search(page, start) if isinstance(pattern, str) else pattern.search(page, start)
+            nearest[pattern] = found.span() if found else (len(page) + 1, len(page) + 1)
+        return nearest[pattern]
+
+    parts, at = [], 0
+    while tag := _HIDDEN.search(page, at):
+        parts.append(page[at:tag.start()])
+        at = tag.end()
+        if not tag[1]:
+            at = following("-->", at)[1]
+            continue
+        name = tag[1].lower()
+        empty = bool(_SELF_CLOSED.search(tag[2]))
+        if empty and name == "svg":
+            continue
+        close, end = following(rf"</{name}\s*>", at)
+        closed = close <= len(page)
+        if closed and (empty or name in _NOT_NESTED):
+            closed = following(rf"<{name}\b", at)[0] > close
+        if closed or name in _RAW and not empty:
+            at = end
+        elif not empty and name != "head":
+            at = following(_BREAK_TAG, at)[0]
+    parts.append(page[at:])
+    return "".join(parts)
+
+
 def blocks_of(page: str) -> list[tuple[str, int, bool, int]]:
     """(text, characters in links, inside a part around the text, number of the article or 0) per block."""
-    page = _HIDDEN.sub("", page)
+    page = without_hidden(page)
     found: list[tuple[str, int, bool, int]] = []
     parts: list[str] = []
     stack: list[tuple[str, bool, int]] = []

@@ -142,6 +142,14 @@ def test_unclosed_and_cut_markup_is_read_to_its_end():
     assert html_text.main_text("<article><p>One<b>two</b> three<br>four<p>five &lt;six&gt; <a hre") == "Onetwo three four\n\nfive <six> <a hre"
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>Name</title><script>var a = '<p>';</script><body>", "<head><title>Name<body>", "<svg width='9' />", "<svg><path d='M0'>",
+    "<script src='a.js' /><script>run()</script>", "<button>Go", "<select><option>One", "<p><iframe src='a' /></p>"])
+def test_hidden_elements_without_an_end_tag_leave_the_text_after_them(before):
+    text = "This is the text of the page and it is long enough to be one of the blocks that are kept."
+    assert html_text.main_text(f"<html>{before}<p>{text}</p><button>Send</button></html>") == text
+
+
 def test_spelling_restaurants_give_a_distribution():
     rng = np.random.default_rng(0)
     alphabet = np.full(0x110000, language_model.OTHER, np.uint8)
