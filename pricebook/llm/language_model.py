@@ -149,6 +149,7 @@ class LanguageModel:
     words: DataFrame  # word, n (training tokens), log10_chance
     tokens: int
     distinct: int
+    unknown: float  # log10_chance of words that are not listed
 
 
 def count_words(docs: DataFrame, training) -> DataFrame:
@@ -237,7 +238,7 @@ def train_language_model(docs: DataFrame, training) -> LanguageModel:
     left = 1 - min(1 - 1e-9, fitted.where("n > 0").agg(F.sum("spelled")).first()[0] or 0)
     unknown = float(np.log10(weight * left / (STRENGTH + tokens)))
     chance = F.when(F.col("n") > 0, F.col("log10_chance")).otherwise(unknown)
-    return LanguageModel(fitted.select("word", "n", chance.alias("log10_chance")), tokens, distinct)
+    return LanguageModel(fitted.select("word", "n", chance.alias("log10_chance")), tokens, distinct, unknown)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -245,12 +246,15 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     score is the log10 probability of the text, base_score that under add-one
     counts of single words. Frequent words are summed while a text is read; the
-    others are joined with the model's words and summed per document. A null
-    text is scored as an empty one. Repeated rows are all returned. Only
-    doc_id and text are read, so further columns cannot clash.
+    others are joined with the model's words and summed per document. Words that
+    the model does not list count as the unknown word. A null text is scored as
+    an empty one. Repeated rows are all returned. Only doc_id and text are read,
+    so further columns cannot clash.
     """
     spark = docs.sparkSession
-    base = F.log10((F.col("n") + 1) / F.lit(float(model.tokens + model.distinct + 1)))
+    events = float(model.tokens + model.distinct + 1)
+    base = F.log10((F.col("n") + 1) / F.lit(events))
+    unlisted = {"known": 0, "base": -float(np.log10(events)), "own": model.unknown}
     words = model.words.select("word", (F.col("n") > 0).cast("long").alias("known"), base.alias("base"), F.col("log10_chance").alias("own"))
     top = model.words.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word")
     top = words.join(F.broadcast(top), "word", "left_semi").toPandas()
@@ -290,9 +294,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rows.write.parquet(path)
     rows = spark.read.parquet(path)
     whole = rows.where("word is null").select("key", "doc_id", F.lit(1).alias("copies"), "times", "known_sum", "base_sum", "own_sum")
-    rest = rows.where("word is not null").join(words, "word").select(
+    rest = rows.where("word is not null").join(words, "word", "left").select(
         "key", F.lit(None).cast(id_type).alias("doc_id"), F.lit(0).alias("copies"), F.lit(0).cast("long").alias("times"),
-        *((F.col("times") * F.col(c)).cast("double").alias(f"{c}_sum") for c in ("known", "base", "own")))
+        *((F.col("times") * F.coalesce(c, F.lit(value))).cast("double").alias(f"{c}_sum") for c, value in unlisted.items()))
     # Equal rows have equal sums, so each of the copies gets its part.
     one = lambda c: F.sum(c) / F.sum("copies")
     sums = whole.unionByName(rest).groupBy("key").agg(

@@ -168,6 +168,14 @@ def test_text_probabilities_beat_single_word_counts_on_held_out_documents(spark,
     assert scores[0] > scores[1]
 
 
+def test_words_that_the_model_does_not_list_count_as_unknown(spark):
+    docs = table(spark, [(1, prose(1)), (2, "heldout")])
+    model = language_model.train_language_model(docs, F.col("doc_id") == 1)
+    listed, other = (language_model.score_texts(table(spark, [(1, t)]), model).first() for t in ("heldout", "neverseen"))
+    assert other["n_tokens"] == 2 and other["n_known"] == listed["n_known"] == 1
+    assert other["score"] == pytest.approx(listed["score"]) and other["base_score"] == pytest.approx(listed["base_score"])
+
+
 def test_repetitive_and_random_texts_are_rejected(spark):
     noise = "".join(random.Random(1).choice("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/ -_=;") for _ in range(9000))
     rows = table(spark, [(1, prose(1, 300)), (2, "one two three four five six seven " * 60), (3, noise.replace("a", "é\x01")), (4, "a b")])
