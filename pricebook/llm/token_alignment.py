@@ -12,16 +12,18 @@ byte. Two tokens are linked when they end together.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import uuid
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from pricebook.llm.arrow import slices, text_only
 from pricebook.session import stored
@@ -34,6 +36,7 @@ FREQUENT_PAIRS = 1_000_000
 HOT_SHARE = 1e-4
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space of the byte-level vocabulary's split pattern: the code points with the White_Space property.
 _BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A space behind a character that is no white space starts a token in both tokenizations.
@@ -50,38 +53,27 @@ def _byte_values() -> dict[str, int]:
 class Aligner(dict):
     """Chunk of text to its aligned tokens: (tokens of a, tokens of b, groups, their ids as text, link codes), or None where bytes differ."""
 
-    MOST = 250_000
+    MOST = 150_000
 
     def __init__(self, byte_vocabulary: bytes, piece_vocabulary: bytes):
         super().__init__()
-        self.a = Tokenizer.from_str(byte_vocabulary.decode())
-        self.a.encode_special_tokens = True
+        model, value = json.loads(byte_vocabulary), _byte_values()
+        special = {t["id"] for t in model["added_tokens"]}
+        # Ids of a byte-level vocabulary follow the order of its merges, so they serve as ranks.
+        ranks = {bytes(value[c] for c in t): i for t, i in model["model"]["vocab"].items() if i not in special}
+        self.a = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_proto=piece_vocabulary)
-        value = _byte_values()
-        self.bytes_a = {i: bytes(value[c] for c in t) if all(c in value for c in t) else t.encode() for t, i in self.a.get_vocab().items()}
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
         self.blank = self.b.piece_to_id("▁")
-
-    def align(self, chunk: str, a: list[int], b: list[int]):
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        whole = chunk.encode()
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return None
-        ends, groups, links, at, first = {}, [], [], 0, 0
-        for k, part in enumerate(parts_b, 1):
-            at += len(part)
-            ends[at] = k
-        at, last, done = 0, 0, 0
-        for k, part in enumerate(parts_a, 1):
-            at += len(part)
-            if (end := ends.get(at)) is not None:
-                groups.append(f"{','.join(map(str, a[last:k]))}|{','.join(map(str, b[done:end]))}")
-                links.append(a[k - 1] << 16 | b[end - 1])
-                last, done = k, end
-        return len(a), len(b), len(groups), ";".join(groups), np.array(links, "<u4").tobytes()
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.bytes_a = {i: t for t, i in ranks.items()}
+        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        size = max(self.bytes_a) + 1
+        self.length_a, self.length_b = np.array([len(self.bytes_a.get(i, b"")) for i in range(size)]), np.array([len(t) for t in self.bytes_b])
+        # Ids of a inside a group and at its end, then those of b.
+        self.written = [f"{i}{mark}" for n, mark in ((size, ","), (size, "|"), (len(pieces), ","), (len(pieces), ";")) for i in range(n)]
 
     def learn(self, chunks: set[str]) -> None:
+        """Add the chunks that are not known yet."""
         new = chunks.difference(self)
         if len(self) + len(new) > self.MOST:
             self.clear()
@@ -89,9 +81,34 @@ class Aligner(dict):
         new = list(new)
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            coded = self.a.encode_batch(part, add_special_tokens=False)
-            pieces = self.b.encode([c[1:] for c in part], num_threads=1)  # the model puts a space before each text
-            self.update((c, self.align(c, x.ids, y if c != " " else [self.blank])) for c, x, y in zip(part, coded, pieces))
+            a = [self.a.encode_ordinary(c) for c in part]
+            b = self.b.encode([c[1:] for c in part], num_threads=1)  # the model puts a space before each text
+            b = [ids if c != " " else [self.blank] for c, ids in zip(part, b)]
+            whole = "".join(part).encode()
+            if any(b"".join(map(of.__getitem__, chain.from_iterable(ids))) != whole for of, ids in ((self.bytes_a, a), (self.bytes_b, b))):
+                same = [b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) == c.encode()
+                        for c, x, y in zip(part, a, b)]
+                self.update((c, None) for c, own in zip(part, same) if not own)
+                part, a, b = (list(compress(x, same)) for x in (part, a, b))
+            if part:
+                self.update(zip(part, self.align(a, b)))
+
+    def align(self, a: list[list[int]], b: list[list[int]]):
+        """Aligns many chunks at once, as one text: a chunk's end is always the end of a group."""
+        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
+        a, b = np.fromiter(chain.from_iterable(a), np.int64), np.fromiter(chain.from_iterable(b), np.int64)
+        end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
+        last_a, last_b = np.isin(end_a, end_b), np.isin(end_b, end_a)
+        stop_a, stop_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        links = (a[last_a] << 16 | b[last_b]).astype("<u4").tobytes()
+        # In the written order, a group's tokens of b follow those of a.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, stop_b)[np.cumsum(last_a) - last_a]] = a + last_a * len(self.length_a)
+        order[np.arange(len(b)) + stop_a[np.cumsum(last_b) - last_b]] = 2 * len(self.length_a) + b + last_b * len(self.length_b)
+        written = list(map(self.written.__getitem__, order.tolist()))
+        token, group = np.append(0, np.cumsum(n_a + n_b)), np.append(0, np.cumsum(last_a)[np.cumsum(n_a) - 1])
+        return [(x, y, end - start, "".join(written[i:k]), links[4 * start:4 * end]) for x, y, start, end, i, k in zip(
+            n_a.tolist(), n_b.tolist(), group.tolist(), group[1:].tolist(), token.tolist(), token[1:].tolist())]
 
 
 _aligners: dict[str, Aligner] = {}  # of this Python worker
@@ -123,7 +140,7 @@ def align_texts(texts: DataFrame, byte_vocabulary: str | None = None, piece_voca
                     rows.append((0, 0, 0, "", b""))
                     continue
                 a, b, groups, ids, links = zip(*found)
-                digest = hashlib.sha256(";".join(ids).encode()).hexdigest()
+                digest = hashlib.sha256("".join(ids)[:-1].encode()).hexdigest()
                 rows.append((sum(a), sum(b), sum(groups), digest, b"".join(links)))
             columns = list(zip(*rows)) if rows else [()] * 5
             types = [pa.int64()] * 3 + [pa.string(), pa.binary()]
