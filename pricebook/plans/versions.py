@@ -62,6 +62,13 @@ class TableStore:
     def commit(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                version: int | None = None, **meta) -> str:
         """Write df as the next version of table and publish it; return its path."""
+        entry = self.write(table, df, partition_by, version, **meta)
+        self.publish_all([entry])
+        return entry["path"]
+
+    def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
+              version: int | None = None, **meta) -> dict:
+        """Write df as the next version of table; readers see it once its entry, the result, is published."""
         if version is None:
             last = self.latest(table)
             version = 1 if last is None else last["version"] + 1
@@ -74,16 +81,18 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.publish(table, version, path, **meta)
-        return path
+        return {"table": table, "version": version, "path": path, "meta": meta}
 
     def publish(self, table: str, version: int, path: str, **meta) -> None:
+        self.publish_all([{"table": table, "version": version, "path": path, "meta": meta}])
+
+    def publish_all(self, entries: list[dict]) -> None:
+        """Publish written versions of several tables together: readers see all of them or none."""
         at = datetime.now(timezone.utc).replace(tzinfo=None)
-        entry = self.spark.createDataFrame([(table, version, path, at, json.dumps(meta))], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        rows = [(e["table"], e["version"], e["path"], at, json.dumps(e["meta"])) for e in entries]
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         if self._entries is not None:
-            self._entries.append({"table": table, "version": version, "path": path, "committed_at": at,
-                                  "meta": meta})
+            self._entries += [{**e, "committed_at": at} for e in entries]
 
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
         entries = self.entries(table)

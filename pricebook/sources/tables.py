@@ -90,3 +90,22 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
     props = {"batchsize": str(batch_size), **(properties or {})}
     (df.write.mode(mode).option("batchsize", props.pop("batchsize"))
        .jdbc(url, table, properties=props))
+
+
+def run_transaction(spark: SparkSession, url: str, statements: list[str], properties: dict | None = None) -> None:
+    """Run SQL statements in one database transaction; if one fails, none of them takes effect."""
+    jvm = spark.sparkContext._jvm
+    options = jvm.java.util.Properties()
+    for key, value in (properties or {}).items():
+        options.setProperty(key, str(value))
+    connection = jvm.java.sql.DriverManager.getConnection(url, options)
+    try:
+        connection.setAutoCommit(False)
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
