@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebook.functions.ordering import totals_before
 from pricebook.operators import sheets as SH
 
 
@@ -24,9 +25,14 @@ def file_stats(manifest: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """
     price = SH.type_price_rows(SH.price_projection(manifest, sheet_rows))
     promo = SH.type_promo_rows(SH.promo_projection(manifest, sheet_rows))
-    rows = price.select("workbook_id", "ok").unionByName(promo.select("workbook_id", "ok"))
-    return rows.groupBy("workbook_id").agg(
-        F.count(F.lit(1)).alias("parsed"), F.bool_or(~F.col("ok")).alias("bad_cell"))
+    return typing_stats(price, promo)
+
+
+def typing_stats(price: DataFrame, promo: DataFrame) -> DataFrame:
+    """Per file, over typed rows: their number, the last sheet row and whether a cell fails."""
+    columns = ["workbook_id", "row_num", "ok"]
+    return price.select(*columns).unionByName(promo.select(*columns)).groupBy("workbook_id").agg(
+        F.count(F.lit(1)).alias("parsed"), F.max("row_num").cast("long").alias("last_row"), F.bool_or(~F.col("ok")).alias("bad_cell"))
 
 
 def run_verdicts(manifest: DataFrame, stats: DataFrame) -> DataFrame:
@@ -46,11 +52,12 @@ def run_verdicts(manifest: DataFrame, stats: DataFrame) -> DataFrame:
     reason = (F.when(accepted, F.lit(None).cast("string"))
               .when(F.col("arg_pos") == F.col("first_fault"), F.col("fault"))
               .otherwise(F.lit("after_failure")))
-    # Position of the file in load order across all runs; the manifest has one
-    # row per file, so this ordering pass is over files, not over sheet rows.
-    file_seq = F.dense_rank().over(Window.orderBy("batch_id", "arg_pos")).cast("long")
-    return (m.withColumn("accepted", accepted).withColumn("reason", reason)
-            .withColumn("file_seq", file_seq).drop("first_fault", "bad_cell"))
+    # Position of the file in load order across all runs: its place in its run, behind the files of earlier runs.
+    runs = totals_before(manifest.groupBy("batch_id").agg(F.count_distinct("arg_pos").alias("_files")), "batch_id", "_files", "_earlier")
+    place = F.dense_rank().over(Window.partitionBy("batch_id").orderBy("arg_pos"))
+    m = m.withColumns({"accepted": accepted, "reason": reason, "_place": place}).join(F.broadcast(runs), "batch_id")
+    return m.withColumn("file_seq", F.col("_earlier") + F.col("_place")).select(
+        *manifest.columns, "parsed", "last_row", "fault", "accepted", "reason", "file_seq")
 
 
 def acceptance(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebook import schemas as S
+from pricebook.functions.ordering import totals_before
+from pricebook.operators.intervals import day_buckets, window_buckets
 
-# Width in days of the time buckets that the interval join matches on.
-BUCKET_DAYS = 32
+#: Column of rows to merge with the summed lengths of the files before theirs.
+ROWS_BEFORE = "rows_before"
 
 
 def _all_not_null(cols) -> Column:
@@ -37,14 +39,14 @@ def next_id_base(target: DataFrame) -> Column:
 def with_new_ids(rows: DataFrame, all_rows: DataFrame, base: Column) -> DataFrame:
     """rows with ``id``: base, plus the lengths of the files before theirs, plus the sheet row.
 
-    ``all_rows`` are the merge's rows, one file's length being its last row
-    number. Ids so grow by no more than the rows merged, whatever the
-    workbook ids are. The running sum is over files, one row each.
+    A file's length is its last row number. Ids so grow by no more than the
+    rows merged, whatever the workbook ids are. The lengths before a file come
+    with the rows (ROWS_BEFORE) or are summed over ``all_rows``, the merge's rows.
     """
-    files = all_rows.groupBy("workbook_id").agg(F.max("row_num").cast("long").alias("_length"))
-    before = Window.orderBy("workbook_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("workbook_id", F.coalesce(F.sum("_length").over(before), F.lit(0)).alias("_before"))
-    return rows.join(offsets, "workbook_id").withColumn("id", base + F.col("_before") + F.col("row_num"))
+    if ROWS_BEFORE not in rows.columns:
+        files = all_rows.groupBy("workbook_id").agg(F.max("row_num").cast("long").alias("_length"))
+        rows = rows.join(totals_before(files, "workbook_id", "_length", ROWS_BEFORE), "workbook_id")
+    return rows.withColumn("id", base + F.col(ROWS_BEFORE) + F.col("row_num"))
 
 
 def file_order(columns: list[str]) -> Column:
@@ -122,12 +124,13 @@ def upsert_promotions(target: DataFrame, rows: DataFrame, key=S.PROMO_KEY, value
         "id", *key, *[F.coalesce(F.col(f"{v}__p"), F.col(v)).alias(v) for v in values])
     untouched = target.filter(_any_null(key)).select(target.columns)
 
+    place = [c for c in ("workbook_id", "row_num", ROWS_BEFORE) if c in rows.columns]
     inserted = (keyed.withColumn("_file", file_order(rows.columns))
                 .join(info.filter(~is_stored), key)
                 .filter(F.col("_file") == F.col("first_file"))
-                .select("workbook_id", "row_num", *key,
+                .select(*place, *key,
                         *[F.coalesce(F.col(f"{v}__p"), F.col(v)).alias(v) for v in values]))
-    appended = null_rows.select("workbook_id", "row_num", *key, *values)
+    appended = null_rows.select(*place, *key, *values)
 
     table = (updated_stored.select(target.columns)
              .unionByName(untouched)
@@ -184,26 +187,20 @@ def savings_on(promotions: DataFrame, day: Column) -> DataFrame:
     return best.select("w.id", "province", "cspcid", "w.date_from", "w.date_to", "w.new_price", "w.price_diff")
 
 
-def _bucket(day: Column, width: int) -> Column:
-    return F.floor(F.unix_date(day) / F.lit(width)).cast("long")
-
-
 def windows_covering(points: DataFrame, promotions: DataFrame, keys=("province", "cspcid"),
-                     day: str = "price_date", width: int = BUCKET_DAYS) -> DataFrame:
+                     day: str = "price_date") -> DataFrame:
     """Pairs of (point, promotion) where the window covers the point's day.
 
-    A range join done as an equi-join: each window is listed once per time
-    bucket it touches, each point falls in one bucket, and the residual
-    ``between`` keeps true matches only. A hot item's windows spread over its
-    buckets, so no single task compares every point with every window.
+    A range join done as an equi-join on time buckets; the residual ``between``
+    keeps true matches only. A hot item's windows spread over its buckets, so
+    no single task compares every point with every window.
     """
-    wins = valid_windows(promotions, keys).withColumn(
-        "_bucket", F.explode(F.sequence(_bucket(F.col("date_from"), width), _bucket(F.col("date_to"), width))))
-    pts = points.withColumn("_bucket", _bucket(F.col(day), width))
-    cond = [pts[k] == wins[k] for k in keys] + [pts["_bucket"] == wins["_bucket"],
-                                                 pts[day].between(wins["date_from"], wins["date_to"])]
-    wcols = [c for c in wins.columns if c not in keys and c != "_bucket"]
-    return pts.join(wins, cond).select(*[pts[c] for c in points.columns], *[wins[c] for c in wcols])
+    wins = valid_windows(promotions, keys).withColumn("_bucket", F.explode(window_buckets(F.col("date_from"), F.col("date_to"))))
+    pts = points.withColumn("_bucket", F.explode(day_buckets(F.col(day))))
+    p, w = (lambda c: F.col(f"_p.`{c}`")), (lambda c: F.col(f"_w.`{c}`"))
+    cond = [p(k) == w(k) for k in (*keys, "_bucket")] + [p(day).between(w("date_from"), w("date_to"))]
+    return pts.alias("_p").join(wins.alias("_w"), cond).select(
+        *map(p, points.columns), *[w(c) for c in wins.columns if c not in keys and c != "_bucket"])
 
 
 def winners_by_day(points: DataFrame, promotions: DataFrame, keys=("province", "cspcid"),
@@ -236,7 +233,7 @@ def apply_promotions(catalog: DataFrame, promotions: DataFrame) -> DataFrame:
 def apply_promotions_by_key(catalog: DataFrame, promotions: DataFrame, key=("cspcid", "pid")) -> DataFrame:
     """apply_promotions for a catalog whose ``key`` is unique and never NULL.
 
-    Each catalog row is left-joined with the windows of its time bucket and
+    Each catalog row is left-joined with the windows of its time buckets and
     the matches are reduced per key, so the catalog is read once and needs
     no second pass (no distinct points, no join back). The reduction is a
     partial aggregate, so a product with many windows is combined on the map
@@ -245,9 +242,8 @@ def apply_promotions_by_key(catalog: DataFrame, promotions: DataFrame, key=("csp
     wins = valid_windows(promotions).select(
         F.col("province").alias("_w_province"), F.col("cspcid").alias("_w_cspcid"),
         "date_from", "date_to", "price_diff", "new_price", "id",
-        F.explode(F.sequence(_bucket(F.col("date_from"), BUCKET_DAYS),
-                             _bucket(F.col("date_to"), BUCKET_DAYS))).alias("_w_bucket"))
-    pts = catalog.withColumn("_bucket", _bucket(F.col("price_date"), BUCKET_DAYS))
+        F.explode(window_buckets(F.col("date_from"), F.col("date_to"))).alias("_w_bucket"))
+    pts = catalog.withColumn("_bucket", F.explode(day_buckets(F.col("price_date"))))
     cond = ((pts["province"] == wins["_w_province"]) & (pts["cspcid"] == wins["_w_cspcid"])
             & (pts["_bucket"] == wins["_w_bucket"]) & pts["price_date"].between(wins["date_from"], wins["date_to"]))
     joined = pts.join(wins, cond, "left").withColumn("_hit", F.col("id").isNotNull())

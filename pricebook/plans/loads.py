@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook import schemas as S
+from pricebook.functions.ordering import totals_before
 from pricebook.operators import acceptance as A
 from pricebook.operators import catalog as C
 from pricebook.operators import promotions as P
@@ -42,19 +43,18 @@ class LoadInputs:
             SH.price_projection(manifest, sheet_rows, manifest_rows=self.n_files))
         self.promo_typed = SH.type_promo_rows(
             SH.promo_projection(manifest, sheet_rows, province=province, manifest_rows=self.n_files))
-        stats = (self.price_typed.select("workbook_id", "ok")
-                 .unionByName(self.promo_typed.select("workbook_id", "ok"))
-                 .groupBy("workbook_id")
-                 .agg(F.count(F.lit(1)).alias("parsed"), F.bool_or(~F.col("ok")).alias("bad_cell")))
+        stats = A.typing_stats(self.price_typed, self.promo_typed)
         self.verdicts = materialize(A.run_verdicts(manifest, stats))
         manifest.unpersist()
         self._files: dict[str, DataFrame] = {}
 
     def _accepted(self, typed: DataFrame, kind: str) -> DataFrame:
         if kind not in self._files:
-            files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind))
-            self._files[kind] = broadcast_if_small(files.select("workbook_id", "batch_id", "arg_pos", "file_seq"),
-                                                   rows=self.n_files)
+            files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind)).select(
+                "workbook_id", "batch_id", "arg_pos", "file_seq", "last_row")
+            if kind == SH.PROMO:
+                files = totals_before(files, "file_seq", "last_row", P.ROWS_BEFORE)
+            self._files[kind] = broadcast_if_small(files.drop("last_row"), rows=self.n_files)
         return typed.join(self._files[kind], "workbook_id")
 
     def price_rows(self) -> DataFrame:
@@ -67,9 +67,9 @@ class LoadInputs:
         """Typed rows of accepted promotion files, in the current or legacy layout."""
         rows = self._accepted(self.promo_typed, SH.PROMO)
         if layout == "current":
-            return rows.select(*ORDER_COLS, *S.PROMO_KEY, *S.PROMO_VALUES)
+            return rows.select(*ORDER_COLS, P.ROWS_BEFORE, *S.PROMO_KEY, *S.PROMO_VALUES)
         # Same cells and parsers; the legacy layout names the saving lto and the base price wholesale.
-        return rows.select(*ORDER_COLS, *S.LEGACY_PROMO_KEY, F.col("price_diff").alias("lto"),
+        return rows.select(*ORDER_COLS, P.ROWS_BEFORE, *S.LEGACY_PROMO_KEY, F.col("price_diff").alias("lto"),
                            F.col("new_price").alias("wholesale"))
 
     def parsed_counts(self) -> DataFrame:
@@ -318,9 +318,12 @@ def base_price_mismatches(promotions: DataFrame, history: DataFrame) -> DataFram
              .groupBy(*item, "price_date").agg(F.max("wholesale").alias("wholesale")))
     listed = daily.withColumn("until", F.lead("price_date").over(Window.partitionBy(*item).orderBy("price_date")))
     promos = promotions.filter((F.col("province") == S.PROVINCE) & F.col("date_from").isNotNull() & F.col("new_price").isNotNull())
-    promos = promos.select("id", "cspcid", "date_from", "new_price")
-    in_force = (F.col("price_date") <= F.col("date_from")) & (F.col("until").isNull() | (F.col("date_from") < F.col("until")))
-    return (promos.join(listed, "cspcid").filter(in_force).groupBy(*promos.columns)
+    promos = promos.select("id", "cspcid", F.col("date_from").alias("_day"), "new_price")
+    # Until the next list, or without an end.
+    held = listed.select("cspcid", "wholesale", F.col("price_date").alias("date_from"),
+                         F.coalesce(F.date_sub("until", 1), F.lit("9999-12-31").cast("date")).alias("date_to"))
+    in_force = P.windows_covering(promos, held, keys=("cspcid",), day="_day")
+    return (in_force.groupBy("id", "cspcid", F.col("_day").alias("date_from"), "new_price")
             .agg(F.count("*").alias("n_upcs"), F.min("wholesale").alias("lowest_price"), F.max("wholesale").alias("highest_price"),
                  F.bool_or(F.col("wholesale") == F.col("new_price")).alias("agrees"))
             .filter(~F.col("agrees")).drop("agrees"))
@@ -334,9 +337,8 @@ def catalog_as_of_run(spark: SparkSession, base_dir: str, cutoff: int | None = N
     t = read_tables(spark, base_dir)
     if cutoff is None:
         runs = t.workbooks.filter(F.col("kind") == SH.PRICE).select("batch_id").distinct()
-        ranked = runs.withColumn("_pos", F.row_number().over(Window.orderBy("batch_id")))
-        n = runs.count()
-        cutoff = ranked.filter(F.col("_pos") == (n + 1) // 2).first()["batch_id"] if n else None
+        cutoff = runs.agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY batch_id)")).first()[0]
+        cutoff = None if cutoff is None else int(cutoff)
     workbooks = t.workbooks.filter(F.col("batch_id") <= F.lit(cutoff)) if cutoff is not None \
         else t.workbooks.limit(0)
     inputs = LoadInputs(spark, workbooks, t.sheet_rows)

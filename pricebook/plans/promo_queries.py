@@ -69,27 +69,23 @@ def promo_window_islands(spark: SparkSession, base_dir: str) -> DataFrame:
             .drop("_island"))
 
 
-def promo_overlaps(spark: SparkSession, base_dir: str, width: int = P.BUCKET_DAYS) -> DataFrame:
-    """Pairs of windows of the same province and item that overlap.
+def promo_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of windows of the same province and item that overlap."""
+    return overlapping_windows(read_tables(spark, base_dir).promotions)
 
-    A bucketed self-join: each window is listed in every time bucket it
-    touches and a pair is kept only in the bucket where its overlap starts,
-    so only overlapping pairs are formed and each once.
+
+def overlapping_windows(promotions: DataFrame) -> DataFrame:
+    """Each pair of overlapping windows once, with the days they share.
+
+    Two windows overlap if the later start lies in the other window, so starts
+    are joined with the windows that cover them, and only true pairs are formed.
     """
-    wins = P.valid_windows(read_tables(spark, base_dir).promotions).select(
-        "id", "province", "cspcid", "date_from", "date_to")
-    b = wins.withColumn("_b", F.explode(F.sequence(
-        F.floor(F.unix_date("date_from") / width).cast("long"), F.floor(F.unix_date("date_to") / width).cast("long"))))
-    a, c = b.alias("a"), b.alias("b")
-    cond = ((F.col("a.province") == F.col("b.province")) & (F.col("a.cspcid") == F.col("b.cspcid"))
-            & (F.col("a._b") == F.col("b._b")) & (F.col("a.id") < F.col("b.id"))
-            & (F.col("a.date_from") <= F.col("b.date_to")) & (F.col("b.date_from") <= F.col("a.date_to")))
-    pairs = a.join(c, cond)
-    start = F.greatest("a.date_from", "b.date_from")
-    pairs = pairs.filter(F.floor(F.unix_date(start) / width).cast("long") == F.col("a._b"))
-    return pairs.select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"),
-                        F.col("a.province").alias("province"), F.col("a.cspcid").alias("cspcid"),
-                        start.alias("overlap_from"), F.least("a.date_to", "b.date_to").alias("overlap_to"))
+    wins = P.valid_windows(promotions).select("id", "province", "cspcid", "date_from", "date_to")
+    later = wins.select("province", "cspcid", F.col("id").alias("_id"), F.col("date_from").alias("_start"), F.col("date_to").alias("_end"))
+    pairs = P.windows_covering(later, wins, day="_start").filter(
+        (F.col("date_from") < F.col("_start")) | (F.col("date_from") == F.col("_start")) & (F.col("id") < F.col("_id")))
+    return pairs.select(F.least("id", "_id").alias("id_a"), F.greatest("id", "_id").alias("id_b"), "province", "cspcid",
+                        F.col("_start").alias("overlap_from"), F.least("date_to", "_end").alias("overlap_to"))
 
 
 def stale_lto_audit(spark: SparkSession, base_dir: str) -> DataFrame:

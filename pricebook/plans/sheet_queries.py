@@ -150,15 +150,18 @@ def redelivered_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accepted price files dated before a file applied earlier (the last load wins).
 
-    Ordered over accepted files only (one row per file), so the running
-    maximum is over the file manifest, not over sheet rows.
+    A file is compared with the earlier files of its run, and with the newest
+    date of every earlier run.
     """
     t = read_tables(spark, base_dir)
     inputs = LoadInputs(spark, t.workbooks, t.sheet_rows)
     files = inputs.verdicts.filter(F.col("accepted") & (F.col("kind") == SH.PRICE)) \
         .select("workbook_id", "path", "price_date", "batch_id", "arg_pos")
-    before = Window.orderBy("batch_id", "arg_pos").rowsBetween(Window.unboundedPreceding, -1)
-    files = files.withColumn("newer_date", F.max("price_date").over(before))
+    runs = files.groupBy("batch_id").agg(F.max("price_date").alias("_newest"))
+    earlier_runs = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("batch_id", F.max("_newest").over(earlier_runs).alias("_before"))
+    earlier_files = Window.partitionBy("batch_id").orderBy("arg_pos").rowsBetween(Window.unboundedPreceding, -1)
+    files = files.join(runs, "batch_id").withColumn("newer_date", F.greatest("_before", F.max("price_date").over(earlier_files)))
     return files.filter(F.col("price_date") < F.col("newer_date")).select(
         "workbook_id", "path", "price_date", "newer_date")
 

@@ -3,8 +3,13 @@ from collections import Counter
 from datetime import date
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from pricebook import schemas as S
+from pricebook.functions.ordering import totals_before
 from pricebook.operators import promotions as P
+from pricebook.operators.intervals import window_buckets
+from pricebook.plans.promo_queries import overlapping_windows
 from tests.models import promotions_file_by_file, winner
 
 D1, D2 = date(2025, 1, 1), date(2025, 3, 31)
@@ -141,3 +146,33 @@ def test_one_pass_savings_equal_the_general_join_on_unique_keys(spark, odd_dir):
     general = Counter(tuple(r) for r in P.apply_promotions(cat, t.promotions).collect())
     by_key = Counter(tuple(r) for r in P.apply_promotions_by_key(cat, t.promotions).collect())
     assert by_key == general
+
+
+def test_windows_without_a_real_end_equal_brute_force(spark):
+    rng = random.Random(5)
+    days = [date(1900, 1, 1), date(1999, 12, 31), date(2024, 2, 29), date(2025, 1, 1), date(2031, 7, 4), date(9999, 12, 31)]
+    day = lambda: rng.choice(days) if rng.random() < 0.4 else date.fromordinal(rng.randint(730000, 745000))
+    promos = []
+    for i in range(400):
+        a, b = sorted((day(), day()))
+        promos.append((i, "SK", str(i % 3), a, rng.choice([b, b, date(9999, 12, 31), None]), None, Decimal(rng.randint(1, 99))))
+    points = [("SK", str(i % 4), day()) for i in range(300)]
+    table = spark.createDataFrame(promos, S.PROMO_SCHEMA)
+    found = P.windows_covering(spark.createDataFrame(points, "province string, cspcid string, price_date date"), table)
+    assert Counter((r["cspcid"], r["price_date"], r["id"]) for r in found.collect()) == Counter(
+        (item, d, p[0]) for _, item, d in points for p in promos if p[2] == item and p[4] and p[3] <= d <= p[4])
+    pairs = Counter((r["id_a"], r["id_b"]) for r in overlapping_windows(table).collect())
+    assert pairs == Counter((p[0], q[0]) for p in promos for q in promos if p[0] < q[0] and p[2] == q[2] and p[4] and q[4]
+                            and p[3] <= q[4] and q[3] <= p[4])
+
+
+def test_open_windows_take_few_buckets(spark):
+    rows = spark.createDataFrame([(date(y, 1, 1), e) for y in (1950, 2020, 2026) for e in (date(y, 1, 2), date(y + 3, 1, 1), date(9999, 12, 31))],
+                                 "a date, b date")
+    assert max(r[0] for r in rows.select(F.size(window_buckets(F.col("a"), F.col("b")))).collect()) < 100
+
+
+def test_totals_before_across_blocks(spark):
+    keys = [-5000, -1, 0, 7, 4095, 4096, 90_000]
+    rows = totals_before(spark.createDataFrame([(k, i + 1) for i, k in enumerate(keys)], "k long, v long"), "k", "v", "t")
+    assert [r["t"] for r in rows.orderBy("k").collect()] == [0, 1, 3, 6, 10, 15, 21]
