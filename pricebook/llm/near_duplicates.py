@@ -7,13 +7,16 @@ chance follows edit similarity. Texts with a sketch in common are aligned, and
 those whose aligned shingles make up at least 0.8 of all their shingles are
 linked. Linked texts form a group.
 
-Where many texts share a sketch, each is first aligned with its neighbours and
-with the text that holds most of what is common there. Then every pair that is
-still apart is aligned too, unless shingle counts rule out that it is similar.
+Where many texts share a sketch, each is first aligned with the one text that
+holds most of what is common there. Texts that are then in different groups are
+aligned with their neighbours, and in the end every pair that is still apart,
+unless shingle counts rule out that it is similar.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -23,7 +26,7 @@ from pyspark.sql import types as T
 
 from pricebook.llm.arrow import slices
 from pricebook.llm.decontamination import words_of
-from pricebook.session import scratch_path
+from pricebook.session import scratch_path, stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -149,7 +152,7 @@ def _sketch_rows(texts: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of keys that stand near each other in a bucket.
+    """Pairs of keys with different roots that stand near each other in a bucket.
 
     A bucket is ordered by a second sketch of its texts, so those that share two
     stand together even where thousands share the first by a common passage.
@@ -158,39 +161,41 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     first and last members, from which buckets that cross a border are paired.
     """
     order = ["sketch", "near", F.xxhash64("key", F.lit(turn)), "key"]
-    members = members.select("sketch", F.col(f"near_{turn}").alias("near"), "key")
+    members = members.select("sketch", F.col(f"near_{turn}").alias("near"), "key", "root")
 
     def compute(batches):
-        first: list[tuple[int, int, str]] = []
-        recent: list[tuple[int, int, str]] = []
+        first: list[tuple[int, int, str, str]] = []
+        recent: list[tuple[int, int, str, str]] = []
         for batch in batches:
             left, right = [], []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("sketch", "near", "key"))):
+            for row in zip(*(batch.column(c).to_pylist() for c in ("sketch", "near", "key", "root"))):
                 if recent and recent[-1][0] != row[0]:
                     recent.clear()
                 if not first or len(first) < NEIGHBOURS and first[0][0] == row[0]:
                     first.append(row)
-                left += [other[2] for other in recent]
-                right += [row[2]] * len(recent)
+                others = [other[2] for other in recent if other[3] != row[3]]
+                left += others
+                right += [row[2]] * len(others)
                 recent.append(row)
                 del recent[:-NEIGHBOURS]
-            nothing = pa.nulls(len(left), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(left, pa.string()), pa.array(right, pa.string()), nothing, nothing],
-                                             names=["a", "b", "sketch", "near"])
+            yield rows(left, right, *[[None] * len(left)] * 3)
         ends = first + recent
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[2] for r in ends], pa.string()), pa.nulls(len(ends), pa.string()),
-             pa.array([r[0] for r in ends], pa.int64()), pa.array([r[1] for r in ends], pa.int64())], names=["a", "b", "sketch", "near"])
+        yield rows([r[2] for r in ends], [None] * len(ends), *([r[i] for r in ends] for i in (0, 1, 3)))
+
+    def rows(*columns):
+        types = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), names=["a", "b", "sketch", "near", "root"])
 
     path = scratch_path(members.sparkSession, "pairs")
     (members.repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(compute, "a string, b string, sketch long, near long").write.parquet(path))
+     .mapInArrow(compute, "a string, b string, sketch long, near long, root string").write.parquet(path))
     found = members.sparkSession.read.parquet(path)
-    ends = found.where("b is null").select("sketch", "near", F.col("a").alias("key")).distinct()
+    ends = found.where("b is null").select("sketch", "near", F.col("a").alias("key"), "root").distinct()
     bucket = Window.partitionBy("sketch").orderBy(*order[1:])
-    across = ends.withColumn("after", F.array(*[F.lead("key", n).over(bucket) for n in range(1, NEIGHBOURS + 1)]))
-    across = across.select(F.col("key").alias("a"), F.explode("after").alias("b"))
-    return found.select("a", "b").unionByName(across).where("b is not null")
+    after = F.array(*[F.lead(F.struct("key", "root"), n).over(bucket) for n in range(1, NEIGHBOURS + 1)])
+    across = ends.select(F.col("key").alias("a"), "root", after.alias("after")).select("a", "root", F.explode("after").alias("b"))
+    return found.where("b is not null").select("a", "b").unionByName(across.where("b is not null and root != b.root").select("a", "b.key"
+                                                                     ).withColumnRenamed("key", "b"))
 
 
 def _text_counts(texts: DataFrame) -> np.ndarray:
@@ -212,7 +217,7 @@ def _slots(found: np.ndarray) -> np.ndarray:
 
 
 def _with_centres(members: DataFrame, texts: DataFrame, counts) -> DataFrame:
-    """Pairs of every member with the centre of its bucket, and of the parts of it that share a second sketch.
+    """Pairs of every member with the centre of its bucket.
 
     The centre is the text with the most common shingles after those that only it holds are taken off.
     """
@@ -226,12 +231,8 @@ def _with_centres(members: DataFrame, texts: DataFrame, counts) -> DataFrame:
     path = scratch_path(members.sparkSession, "common")
     members.join(texts.select("key", "text").mapInArrow(compute, "key string, common long"), "key").write.parquet(path)
     members = members.sparkSession.read.parquet(path)
-    pairs = None
-    for part in (["sketch"], *(["sketch", f"near_{turn}"] for turn in range(ORDERS))):
-        centres = members.groupBy(*part).agg(F.max(F.struct("common", "key"))["key"].alias("a"))
-        found = members.join(centres, part).select("a", F.col("key").alias("b")).where("a != b")
-        pairs = found if pairs is None else pairs.unionByName(found)
-    return pairs
+    centres = members.groupBy("sketch").agg(F.max(F.struct("common", "key"))["key"].alias("a"))
+    return members.join(centres, "sketch").select("a", F.col("key").alias("b")).where("a != b")
 
 
 def _still_apart(texts: DataFrame, counts) -> DataFrame:
@@ -272,8 +273,8 @@ def _still_apart(texts: DataFrame, counts) -> DataFrame:
             .select(F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct())
 
 
-def _link(spark, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose texts are similar enough."""
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose texts are similar enough, each once."""
     def compute(batches):
         last: tuple = (None, None)
         for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
@@ -284,9 +285,10 @@ def _link(spark, pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 good.append(aligned_similarity(shingles(a), last[1]) >= SIMILARITY)
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     with_a = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(compute, "a string, b string")
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(compute, "a string, b string"), "linked")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -339,31 +341,25 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     (texts.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
      .write.parquet(path))
     compared = spark.read.parquet(path)
-    pairs = _candidates(members, 0)
-    for turn in range(1, ORDERS):
-        pairs = pairs.unionByName(_candidates(members, turn))
-    large = members.groupBy("sketch").count().where(F.col("count") > NEIGHBOURS + 1).select("sketch")
-    path = scratch_path(spark, "large")
-    members.join(large, "sketch").write.parquet(path)
-    large = spark.read.parquet(path)
-    any_large = not large.isEmpty()
-    if any_large:
+    crowded = members.groupBy("sketch").count().where(F.col("count") > NEIGHBOURS + 1).select("sketch")
+    large = stored(members.join(crowded, "sketch"), "large")
+    small = members.join(large.select("sketch").distinct(), "sketch", "left_anti")
+    pairs = _candidates(small.withColumn("root", F.col("key")), 0)
+    steps = []
+    if not large.isEmpty():
         in_large = compared.join(large.select("key").distinct(), "key", "left_semi")
         counts = spark.sparkContext.broadcast(_text_counts(in_large))
         pairs = pairs.unionByName(_with_centres(large, in_large, counts))
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    path = scratch_path(spark, "linked")
-    _link(spark, pairs, compared).write.parquet(path)
-    roots = connected(spark.read.parquet(path))
-    if any_large:
-        path = scratch_path(spark, "rooted")
-        large.select("sketch", "key").join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")).write.parquet(path)
-        rooted = spark.read.parquet(path)
-        apart = rooted.groupBy("sketch").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("sketch")
-        apart = compared.join(rooted.join(apart, "sketch").select("key", "root").distinct(), "key")
-        path = scratch_path(spark, "linked")
-        _link(spark, _still_apart(apart, counts), compared).write.parquet(path)
-        more = spark.read.parquet(path)
+        steps = [lambda apart: reduce(DataFrame.unionByName, [_candidates(apart, turn) for turn in range(ORDERS)]),
+                 lambda apart: _still_apart(compared.join(apart.select("key", "root").distinct(), "key"), counts)]
+    roots = connected(_linked(pairs, compared))
+    for step in steps:
+        rooted = stored(large.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "rooted")
+        mixed = rooted.groupBy("sketch").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("sketch")
+        apart = stored(rooted.join(mixed, "sketch"), "apart")
+        if apart.isEmpty():
+            break
+        more = _linked(step(apart), compared)
         if not more.isEmpty():
             roots = connected(more.unionByName(roots.select(F.col("key").alias("a"), F.col("root").alias("b"))))
     taken = {"group_id", "is_first"}
@@ -371,10 +367,10 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     own = docs.select("doc_id", key.alias("key")).where("key is not null").distinct()
     rooted = own.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
     groups = rooted.groupBy("root").agg(F.min("doc_id").alias("group_id"))
-    firsts = rooted.join(groups, "root").select(F.col("key").alias("_key"), "group_id").distinct()
-    return (docs.withColumn("_text_key", key).join(firsts, F.col("_text_key") == F.col("_key"), "left").drop("_text_key")
-            .withColumn("group_id", F.when(F.col("_key").isNull(), F.col("doc_id")).otherwise(F.col("group_id"))).drop("_key")
-            .withColumn("is_first", F.col("doc_id").eqNullSafe(F.col("group_id"))))
+    firsts = rooted.join(groups, "root").select("key", "group_id").distinct()
+    group = F.when(F.col("_found.key").isNull(), F.col("_docs.doc_id")).otherwise(F.col("_found.group_id"))
+    return docs.alias("_docs").join(firsts.alias("_found"), key == F.col("_found.key"), "left").select(
+        *[F.col(f"_docs.`{c}`") for c in docs.columns], group.alias("group_id"), F.col("_docs.doc_id").eqNullSafe(group).alias("is_first"))
 
 
 def near_duplicate_groups(spark, sf_dir: str) -> DataFrame:
