@@ -7,20 +7,18 @@ chance follows edit similarity. Texts with a sketch in common are aligned, and
 those whose aligned shingles make up at least 0.8 of all their shingles are
 linked. Linked texts form a group.
 
-Where many texts share a sketch, each is first aligned with the one text that
-holds most of what is common there. Texts that are then in different groups are
-aligned with their neighbours, and in the end every pair that is still apart,
-unless shingle counts rule out that it is similar.
+Where many texts share a sketch, each is first aligned only with the one text
+that holds most of what is common there. Then every pair that is still in
+different groups is aligned too, unless shingle counts rule out that it is
+similar.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,9 +31,8 @@ SIMILARITY = 0.8
 #: Two texts at the threshold share one of 8 two-shingle sketches with a chance of 0.9997.
 SKETCHES = 8
 SHINGLES_PER_SKETCH = 2
-#: Members of a bucket are aligned with this many others before them in the bucket's order.
-NEIGHBOURS = 4
-ORDERS = 2
+#: In buckets of at most so many texts all pairs are aligned at once.
+SMALL_BUCKET = 5
 #: Texts are counted per shingle in so many slots; shingles that share one only make the search slower.
 SLOTS = 1 << 21
 
@@ -137,65 +134,22 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
 
 
 def _sketch_rows(texts: DataFrame) -> DataFrame:
-    """(sketch, near_0, near_1.., key) of every text; near_i are its sketches under the next hash functions."""
-    near = [f"near_{turn}" for turn in range(ORDERS)]
-
+    """(sketch, key) for every sketch of every text."""
     def compute(batches):
         for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
             found = [sketches(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            turned = [np.concatenate([*(np.roll(f, -n) for f in found), np.empty(0, np.int64)]) for n in range(ORDERS + 1)]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, turned), batch.column("key").take(pa.array(rows))],
-                                             names=["sketch", *near, "key"])
-
-    return texts.mapInArrow(compute, "sketch long, " + "".join(f"{n} long, " for n in near) + "key string")
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([*found, np.empty(0, np.int64)])), batch.column("key").take(pa.array(rows))],
+                                             names=["sketch", "key"])
 
+    return texts.mapInArrow(compute, "sketch long, key string")
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of keys with different roots that stand near each other in a bucket.
 
-    A bucket is ordered by a second sketch of its texts, so those that share two
-    stand together even where thousands share the first by a common passage.
-    Buckets are laid out in sorted order over all partitions, so a bucket of
-    any size is dealt to as many tasks as it needs. A task also returns its
-    first and last members, from which buckets that cross a border are paired.
-    """
-    order = ["sketch", "near", F.xxhash64("key", F.lit(turn)), "key"]
-    members = members.select("sketch", F.col(f"near_{turn}").alias("near"), "key", "root")
-
-    def compute(batches):
-        first: list[tuple[int, int, str, str]] = []
-        recent: list[tuple[int, int, str, str]] = []
-        for batch in batches:
-            left, right = [], []
-            for row in zip(*(batch.column(c).to_pylist() for c in ("sketch", "near", "key", "root"))):
-                if recent and recent[-1][0] != row[0]:
-                    recent.clear()
-                if not first or len(first) < NEIGHBOURS and first[0][0] == row[0]:
-                    first.append(row)
-                others = [other[2] for other in recent if other[3] != row[3]]
-                left += others
-                right += [row[2]] * len(others)
-                recent.append(row)
-                del recent[:-NEIGHBOURS]
-            yield rows(left, right, *[[None] * len(left)] * 3)
-        ends = first + recent
-        yield rows([r[2] for r in ends], [None] * len(ends), *([r[i] for r in ends] for i in (0, 1, 3)))
-
-    def rows(*columns):
-        types = (pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string())
-        return pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), names=["a", "b", "sketch", "near", "root"])
-
-    path = scratch_path(members.sparkSession, "pairs")
-    (members.repartitionByRange(*order).sortWithinPartitions(*order)
-     .mapInArrow(compute, "a string, b string, sketch long, near long, root string").write.parquet(path))
-    found = members.sparkSession.read.parquet(path)
-    ends = found.where("b is null").select("sketch", "near", F.col("a").alias("key"), "root").distinct()
-    bucket = Window.partitionBy("sketch").orderBy(*order[1:])
-    after = F.array(*[F.lead(F.struct("key", "root"), n).over(bucket) for n in range(1, NEIGHBOURS + 1)])
-    across = ends.select(F.col("key").alias("a"), "root", after.alias("after")).select("a", "root", F.explode("after").alias("b"))
-    return found.where("b is not null").select("a", "b").unionByName(across.where("b is not null and root != b.root").select("a", "b.key"
-                                                                     ).withColumnRenamed("key", "b"))
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of keys in buckets of at most SMALL_BUCKET texts."""
+    keys = members.groupBy("sketch").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    first = keys.select("keys", F.posexplode("keys").alias("at", "a"))
+    return first.select("a", F.explode(F.expr("slice(keys, at + 2, size(keys))")).alias("b"))
 
 
 def _text_counts(texts: DataFrame) -> np.ndarray:
@@ -341,25 +295,19 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     (texts.join(members.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"))
      .write.parquet(path))
     compared = spark.read.parquet(path)
-    crowded = members.groupBy("sketch").count().where(F.col("count") > NEIGHBOURS + 1).select("sketch")
+    crowded = members.groupBy("sketch").count().where(F.col("count") > SMALL_BUCKET).select("sketch")
     large = stored(members.join(crowded, "sketch"), "large")
-    small = members.join(large.select("sketch").distinct(), "sketch", "left_anti")
-    pairs = _candidates(small.withColumn("root", F.col("key")), 0)
-    steps = []
-    if not large.isEmpty():
+    pairs = _all_pairs(members.join(large.select("sketch").distinct(), "sketch", "left_anti"))
+    if large.isEmpty():
+        roots = connected(_linked(pairs, compared))
+    else:
         in_large = compared.join(large.select("key").distinct(), "key", "left_semi")
         counts = spark.sparkContext.broadcast(_text_counts(in_large))
-        pairs = pairs.unionByName(_with_centres(large, in_large, counts))
-        steps = [lambda apart: reduce(DataFrame.unionByName, [_candidates(apart, turn) for turn in range(ORDERS)]),
-                 lambda apart: _still_apart(compared.join(apart.select("key", "root").distinct(), "key"), counts)]
-    roots = connected(_linked(pairs, compared))
-    for step in steps:
+        roots = connected(_linked(pairs.unionByName(_with_centres(large, in_large, counts)), compared))
         rooted = stored(large.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")), "rooted")
         mixed = rooted.groupBy("sketch").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a != _b").select("sketch")
-        apart = stored(rooted.join(mixed, "sketch"), "apart")
-        if apart.isEmpty():
-            break
-        more = _linked(step(apart), compared)
+        apart = compared.join(rooted.join(mixed, "sketch").select("key", "root").distinct(), "key")
+        more = _linked(_still_apart(apart, counts), compared)
         if not more.isEmpty():
             roots = connected(more.unionByName(roots.select(F.col("key").alias("a"), F.col("root").alias("b"))))
     taken = {"group_id", "is_first"}
