@@ -49,15 +49,37 @@ _BREAKS = _REGIONS | frozenset(
     "p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote pre address hr body html figcaption details summary center".split())
 _BREAK_TAG = re.compile(rf"</?(?:head|{'|'.join(sorted(_BREAKS))})\b", re.I)
 _AROUND = frozenset("nav footer aside form menu dialog".split())
-# Names in class, id and role that mark menus, notices, adverts, comments and the like.
-_LABELS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert[a-z]*|sponsor[a-z]*|promo|banner|cookies?|consent|notice|popup|
-    modal|newsletter|subscribe|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|share|social|comments?|replies|respond|
-    related|widget|login|search|complementary|contentinfo)(?![a-z])""", re.I | re.X)
+_FRAMES = frozenset("nav header footer aside menu dialog".split())
+# Words of names in class, id and role that mark menus, notices, adverts, comments and the like.
+_LABELS = re.compile(r"""ads?|advert[a-z]*|sponsor[a-z]*|promos?|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|sidebar|menu|nav|navbar|
+    navigation|breadcrumbs?|footer|share|sharing|social|comments?|replies|respond|related|widgets?|login|search|complementary|contentinfo""", re.X)
+# Words that may stand beside them; with any other word, as in with-sidebar, a name says nothing about its element.
+_BESIDE = frozenset("""area bar bottom box buttons container form global group header inner item items left links list main mobile outer page panel post posts
+    primary right secondary section site slot top unit wrap wrapper""".split())
+_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# What encloses one of these is no part around the text, save for page headers and the like.
+_MAIN_PARTS = frozenset("article main h1".split())
 
 GOOD, BAD, OPEN = 1, 0, None
 
 
+def is_labelled(attributes: str) -> bool:
+    """Whether a whole class, id or role name marks an element as a part around the text."""
+    for name in (n for found in _NAMES.findall(attributes) for n in "".join(found).split()):
+        words = [w for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()) if w]
+        marks = [w for w in words if _LABELS.fullmatch(w)]
+        if marks and all(w in _BESIDE for w in words if w not in marks):
+            return True
+    return False
+
+
+class Element:
+    """An open element; `around` if its content surrounds the page's text."""
+
+    def __init__(self, name: str, around: bool, article: int):
+        self.name, self.around, self.article, self.chars = name, around, article, 0
+
+
 def without_hidden(page: str) -> str:
     """The page without comments and elements that are never text.
 
@@ -100,16 +122,18 @@ def without_hidden(page: str) -> str:
 def blocks_of(page: str) -> list[tuple[str, int, bool, int]]:
     """(text, characters in links, inside a part around the text, number of the article or 0) per block."""
     page = without_hidden(page)
-    found: list[tuple[str, int, bool, int]] = []
+    found: list[tuple[str, int, list[Element], int]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, int]] = []
+    stack: list[Element] = []
     linked, in_link, articles, last = 0, False, 0, 0
 
     def close():
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((text, linked, any(around for _, around, _ in stack), stack[-1][2] if stack else 0))
+            found.append((text, linked, [e for e in stack if e.around], stack[-1].article if stack else 0))
+            for element in found[-1][2]:
+                element.chars += max(0, len(text) - linked)
         parts.clear()
         linked = 0
 
@@ -126,30 +150,43 @@ def blocks_of(page: str) -> list[tuple[str, int, bool, int]]:
             parts.append(" ")
         elif name in _BREAKS:
             close()
+            if name in _MAIN_PARTS and not tag[1]:
+                for element in stack:
+                    element.around = element.around and element.name in _FRAMES
             if name not in _REGIONS:
                 continue
             if tag[1]:
-                if any(open_name == name for open_name, _, _ in stack):
-                    while stack.pop()[0] != name:
+                if any(element.name == name for element in stack):
+                    while stack.pop().name != name:
                         pass
             else:
-                article = stack[-1][2] if stack else 0
-                around = name in _AROUND or bool(_LABELS.search(tag[3])) or name == "header" and not article
+                article = stack[-1].article if stack else 0
+                around = name in _AROUND or name == "header" and not article or name not in _MAIN_PARTS and is_labelled(tag[3])
                 if name in ("article", "main") and not article:
                     article = articles = articles + 1
-                stack.append((name, around, article))
+                stack.append(Element(name, around, article))
     parts.append(page[last:])
     close()
-    return found
+    # A form that holds most of the page's text encloses the page.
+    half = sum(max(0, len(text) - linked) for text, linked, _, _ in found) / 2
+    return [(text, linked, any(e.around and not (e.name == "form" and e.chars > half) for e in inside), article)
+            for text, linked, inside, article in found]
 
 
-def first_label(text: str, linked: int, around: bool) -> int | None:
-    if around or linked > MANY_LINKS * len(text):
+def stop_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def first_label(text: str, linked: int, around: bool, in_article: bool = False) -> int | None:
+    if around:
         return BAD
+    if linked > MANY_LINKS * len(text):
+        # A sentence of an article may be a link as a whole.
+        return OPEN if in_article and text[-1] in ".!?" and stop_share(text) >= FEW_STOP_WORDS else BAD
     if len(text) < SHORT:
         return OPEN
-    words = text.lower().split()
-    stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+    stops = stop_share(text)
     if stops >= MANY_STOP_WORDS or stops >= FEW_STOP_WORDS and len(text) >= LONG:
         return GOOD
     return OPEN
@@ -158,14 +195,17 @@ def first_label(text: str, linked: int, around: bool) -> int | None:
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, with an empty line between them; '' if there is none.
 
-    Where a page marks an article, blocks outside it are not part of the text,
-    and open blocks look for neighbours inside it. If none of the blocks that
-    count is decided as text, open ones are taken as text.
+    Where articles hold at least half of what is decided as text, blocks outside
+    them are not part of it, and open blocks look for neighbours inside them. If
+    none of the blocks that count is decided as text, open ones are taken as text.
     """
     blocks = blocks_of(page or "")
-    if any(article and not around for _, _, around, article in blocks):
-        blocks = [b for b in blocks if b[3] and not b[2]]
-    labels = [first_label(text, linked, around) for text, linked, around, _ in blocks]
+    labels = [first_label(text, linked, around, bool(article)) for text, linked, around, article in blocks]
+    size = [0, 0]
+    for (text, _, _, article), label in zip(blocks, labels):
+        size[bool(article)] += len(text) if label else 0
+    if any(article and not around for _, _, around, article in blocks) and size[1] >= size[0]:
+        blocks, labels = ([x for x, b in zip(own, blocks) if b[3] and not b[2]] for own in (list(blocks), labels))
     decided = [i for i, label in enumerate(labels) if label is not OPEN]
     if not any(labels):
         return "\n\n".join(b[0] for b, label in zip(blocks, labels) if label is OPEN)

@@ -315,3 +315,19 @@ def test_languages_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     got = language.document_languages(spark, sf001).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+
+
+TEXT = "The river was high that spring, and the people of the town had to move their boats to the upper side of the bridge."
+MORE = "It was not until the summer that they could bring them back, and by then most of the boats had to be mended."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout with-sidebar"><p>{TEXT}</p><p>{MORE}</p><div class="sidebar"><p>{TEXT} No.</p></div></div>',
+    f'<body class="no-sidebar has-comments"><section id="category-banner"><p>{TEXT}</p><p>{MORE}</p></section></body>',
+    f'<form action="/"><div><p>{TEXT}</p><p>{MORE}</p></div><form><p>Your name</p></form></form>',
+    f'<div class="widget"><h1></h1><p>{TEXT}</p><p>{MORE}</p></div><div id="commentList"><p>{TEXT}</p></div>',
+    f'<p>{TEXT}</p><p>{MORE}</p><article><a href="/x">More about boats</a></article>',
+    f'<nav><a href="/">Home</a></nav><article><p>{TEXT}</p><p><a href="/b">{MORE}</a></p><ul><li><a href="/c">Next story</a></li></ul></article>',
+])
+def test_main_text_survives_common_page_shapes(page):
+    assert html_text.main_text(page) == f"{TEXT}\n\n{MORE}"
