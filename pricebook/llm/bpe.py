@@ -17,10 +17,10 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from unicodedata import category
 
 from pricebook.llm.arrow import append_columns, text_only
 
@@ -88,6 +88,13 @@ def scan(functions: np.ndarray, block: int = 64) -> np.ndarray:
     return np.ascontiguousarray(COMPOSE[before.astype(np.uint16) * SIZE + grid].T).ravel()[:n]
 
 
+def _only(characters: str) -> tiktoken.Encoding:
+    """Gives the bytes of those characters of a text that are in a class."""
+    return tiktoken.Encoding(characters, pat_str=characters, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+
+
+# Letters and numbers by the character tables of the library whose ids are to be matched; Python's may be older.
+_TABLES = {LETTER: _only(r"\p{L}"), NUMBER: _only(r"\p{N}")}
 _kinds = np.full(0x110000, 255, dtype=np.uint8)  # filled as code points turn up
 _kinds[WHITE] = BLANK
 
@@ -95,8 +102,11 @@ _kinds[WHITE] = BLANK
 def _classes(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     kind = _kinds[codes]
     if (kind == 255).any():
-        for c in np.unique(codes[kind == 255]).tolist():
-            _kinds[c] = {"L": LETTER, "N": NUMBER}.get(category(chr(c))[0], MARK)
+        new = np.unique(codes[kind == 255])
+        _kinds[new] = MARK
+        text = "".join(map(chr, new[(new < 0xD800) | (new > 0xDFFF)].tolist()))
+        for own, table in _TABLES.items():
+            _kinds[[ord(c) for c in bytes(table.encode_ordinary(text)).decode()]] = own
         kind = _kinds[codes]
     kind[ends] = END
     solid = np.append(kind[1:] < BLANK, False)  # something follows that is neither white space nor the end

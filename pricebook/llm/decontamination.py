@@ -22,8 +22,8 @@ from pyspark.sql import types as T
 from pricebook.llm.arrow import append_columns, as_bytes, text_only
 
 WINDOW_WORDS = 13
-#: Bytes of item texts that one search index holds; more items are searched in further passes.
-INDEX_BYTES = 16 << 20
+#: Bytes of item texts that one search index holds, which takes about 160 times as much memory; more items are searched in further passes.
+INDEX_BYTES = 1 << 20
 
 # Lower-cases A-Z and turns every other ASCII character that is no letter or
 # digit into a space; bytes of non-ASCII characters belong to words.
@@ -177,12 +177,11 @@ def _search_in_blocks(docs: DataFrame, items: DataFrame, blocks: int, window_wor
     taken = {"n_words", "hit_spans", "item_ids"}
     base = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in taken])
     counted = base.withColumn("n_words", F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long"))
-    joined = counted.join(hits, counted["doc_id"].eqNullSafe(hits["_id"]) & (F.xxhash64(counted["text"]) == hits["_text"]), "left")
-    return joined.drop("_id", "_text").withColumns({
-        "n_words": F.coalesce("n_words", F.lit(0).cast("long")),
-        "hit_spans": F.coalesce("hit_spans", F.array().cast(merged)),
-        "item_ids": F.coalesce("item_ids", F.array().cast("array<string>")),
-    })
+    same = F.col("_docs.doc_id").eqNullSafe(F.col("_hits._id")) & (F.xxhash64("_docs.text") == F.col("_hits._text"))
+    return counted.alias("_docs").join(hits.alias("_hits"), same, "left").select(
+        *[F.col(f"_docs.`{c}`") for c in base.columns], F.coalesce("_docs.n_words", F.lit(0).cast("long")).alias("n_words"),
+        F.coalesce("_hits.hit_spans", F.array().cast(merged)).alias("hit_spans"),
+        F.coalesce("_hits.item_ids", F.array().cast("array<string>")).alias("item_ids"))
 
 
 def benchmark_overlap(spark, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ no earlier run.
 from __future__ import annotations
 
 import re
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebook.llm.arrow import append_columns, slices, text_only
-from pricebook.session import scratch_path
+from pricebook.session import scratch_path, stored
 
 RUN = 3
 #: Shorter texts are too common to count as a repeated passage.
@@ -118,8 +119,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Documents without repeats keep their text unchanged; one that consists of
     repeats only keeps an empty text. Null and empty texts stay as they are.
     The order of documents is that of doc_id, nulls first. Rows with the same
-    doc_id and text count as one document and are treated alike. A column
-    named n_removed is replaced.
+    doc_id and text count as one document and are treated alike. Documents
+    without an id count as one too, so a passage that stands at the same place
+    in several of them stays in all. A column named n_removed is replaced.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "runs")
@@ -128,16 +130,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "at")
     first = (runs.groupBy("run").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
              .where(~F.col("_first").eqNullSafe(F.col("_last"))).select("run", "_first"))
-    later = (runs.join(first, "run").where(~place.eqNullSafe(F.col("_first")))
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("at", "run")).alias("_later")))
-    joined = docs.join(later, docs["doc_id"].eqNullSafe(later["_id"]), "left").drop("_id")
+    # Stored, so that adaptive execution can split the runs of a very common passage over tasks.
+    later = (runs.join(stored(first, "repeated"), "run").where(~place.eqNullSafe(F.col("_first")))
+             .groupBy("doc_id").agg(F.collect_set(F.struct("at", "run")).alias("later")))
+    own = f"later-{uuid.uuid4().hex}"
+    joined = docs.alias("_docs").join(later.alias("_later"), F.col("_docs.doc_id").eqNullSafe(F.col("_later.doc_id")), "left").select(
+        *[F.col(f"_docs.`{c}`") for c in docs.columns], F.col("_later.later").alias(own))
 
     def compute(batch):
-        done = [_strip(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column("_later").to_pylist())]
+        done = [_strip(t, r) for t, r in zip(batch.column("text").to_pylist(), batch.column(own).to_pylist())]
         return [pa.array([t for t, _ in done], pa.string()), pa.array([n for _, n in done], pa.int64())]
 
     fields = [T.StructField("text", T.StringType()), T.StructField("n_removed", T.LongType())]
-    return append_columns(joined, fields, compute, drop=("_later",), slice_bytes=4 << 20)
+    return append_columns(joined, fields, compute, drop=(own,), slice_bytes=4 << 20)
 
 
 def repeated_passages(spark, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import struct
+import unicodedata
 
 import numpy as np
 import pytest
@@ -331,3 +332,26 @@ MORE = "It was not until the summer that they could bring them back, and by then
 ])
 def test_main_text_survives_common_page_shapes(page):
     assert html_text.main_text(page) == f"{TEXT}\n\n{MORE}"
+
+
+def test_columns_with_inner_names_are_kept(spark):
+    passage = prose(77, 60)
+    rows = [(1, passage), (2, f"{prose(78, 60)} {passage}"), (None, "short"), (3, None)]
+    names = ("_id", "_text", "_key", "key", "_later", "later", "run", "_docs")
+    docs = table(spark, rows).drop("key", "run").withColumns({c: F.col("doc_id") for c in names})
+    items = spark.createDataFrame([("a", passage), ("b", prose(79, 60))], "item_id string, text string")
+    for found in (repeats.remove_repeats(docs), near_duplicates.group_near_duplicates(docs),
+                  decontamination.find_contamination(docs, items), decontamination.find_contamination(docs, items, index_bytes=200)):
+        got = found.collect()
+        assert len(got) == 4 and all(r[c] == r["doc_id"] for r in got for c in names)
+        if "contaminated" in found.columns:
+            assert {r["doc_id"] for r in got if r["contaminated"]} == {1, 2}
+
+
+def test_characters_newer_than_pythons_tables(spark):
+    text = "".join(f"a{chr(c)}1{chr(c)} {chr(c)}" for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn" and c % 16 < 12
+                   and (c < 0x40000 and c % 65536 < 0xFFF0))[:400_000]
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANK_FILE))
+    wanted = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary(text)
+    ids = bpe.encode_texts(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["token_ids"]
+    assert np.frombuffer(ids, "<u4").tolist() == wanted
