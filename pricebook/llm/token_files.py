@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import uuid
 
 import numpy as np
@@ -40,6 +41,9 @@ VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 KEYS_PER_INDEX = 1_000_000
 SHARD_COLUMNS = ("shard", "file", "n_rows", "n_ids", "id_bytes")
+# Words of Latin letters, digits and ASCII marks, and the parts into which the vocabulary's split pattern cuts them.
+_PLAIN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[^A-Za-zÀ-ÖØ-öø-ÿ0-9]+", re.I | re.A)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,6 +56,9 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True
+        vocab = self.tokenizer.get_vocab()
+        self.ends_part = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_part[[i for t, i in vocab.items() if t.endswith("</w>")]] = True
         self.type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
@@ -60,13 +67,28 @@ class WordIds(dict):
         if len(self) + len(new) > self.MOST:
             self.clear()
             new = set().union(*words)
-        new = list(new)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            coded = self.tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
+        words_of_text = {w: w.decode() for w in new}
+        plain = [w for w, text in words_of_text.items() if _PLAIN.fullmatch(text)]
+        for at in range(0, len(plain), 10_000):
+            part = plain[at:at + 10_000]
+            self.update(zip(part, self.encode_plain([words_of_text[w] for w in part])))
+        rest = list(new.difference(plain))
+        for at in range(0, len(rest), 10_000):
+            part = rest[at:at + 10_000]
+            coded = self.tokenizer.encode_batch([words_of_text[w] for w in part], add_special_tokens=False)
             self.update((w, np.array(c.ids, self.type).tobytes()) for w, c in zip(part, coded))
         return [b"".join(map(self.__getitem__, own)) for own in words]
 
+    def encode_plain(self, words: list[str]) -> list[bytes]:
+        """Encodes many words as few long texts, which is faster, and cuts the ids where tokens end a word part."""
+        texts = [" ".join(words[i:i + 200]) for i in range(0, len(words), 200)]
+        coded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(c.ids, self.type) for c in coded])
+        ends = np.flatnonzero(self.ends_part[ids]) + 1
+        stops = (ends[np.cumsum([len(_PARTS.findall(w)) for w in words]) - 1] * ids.itemsize).tolist()
+        whole = ids.tobytes()
+        return [whole[start:stop] for start, stop in zip([0, *stops], stops)]
+
 
 def _slot(a: np.ndarray, b: np.ndarray, level: int, size: int) -> np.ndarray:
     h = (a ^ (b * np.uint64(2 * level + 1))) * _MIX

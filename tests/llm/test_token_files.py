@@ -11,6 +11,7 @@ from pricebook.session import scratch_path
 TEXTS = [
     "Don't stop!  Prix: 3,50 €", "", None, "   \n\t ", "a" * 5000, "word " * 3000, "İstanbul Σίσυφος ΣΑΣ", "é ́x   nbsp wide",
     "<|endoftext|> is plain text", "日本語 テキスト 123456", "\x1c\x1f control \x00 marks",
+    "I'LL it's o'dea rock'n'roll 'tis ''s a.b,c--d 3,14!? ÀÉÎß×÷ naïve's </w> x</w>y <|startoftext|>1<|endoftext|>",
 ]
 
 
