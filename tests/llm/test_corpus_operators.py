@@ -169,6 +169,31 @@ def test_text_probabilities_beat_single_word_counts_on_held_out_documents(spark,
     assert scores[0] > scores[1]
 
 
+def test_order_of_words_counts(spark):
+    text = prose(3)
+    words = text.split()
+    model = language_model.train_language_model(table(spark, [(i, t) for i, t in enumerate([text, text, prose(4)])]), F.lit(True))
+    mixed = " ".join(random.Random(1).sample(words, len(words)))
+    ordered, other = (language_model.score_texts(table(spark, [(1, t)]), model).first() for t in (text, mixed))
+    assert ordered["base_score"] == pytest.approx(other["base_score"])
+    assert ordered["score"] > other["score"] + len(words) / 10
+
+
+def test_chances_of_the_next_word_sum_to_one_after_every_word(spark):
+    docs = table(spark, [(1, "a b a b c a"), (2, "b a b a"), (3, "c c c"), (4, None)])
+    model = language_model.train_language_model(docs, F.lit(True))
+    words = {bytes(r["word"]): r for r in model.words.collect()}
+    gains = {r["pair"]: r["gain"] for r in model.pairs.collect()}
+    codes = spark.createDataFrame([(language_model.word_codes([w])[0].tolist()[-1], bytearray(w)) for w in words], "code long, word binary")
+    pairs = codes.select(F.col("code").alias("context"), F.col("word").alias("first")).crossJoin(codes).select(
+        "first", "word", language_model.pair_code(F.col("context"), F.col("code")).alias("pair")).collect()
+    assert len(gains) == 11  # the end of a text counts as a word
+    for context, own in words.items():
+        chance = sum(10 ** (words[bytes(r["word"])]["log10_chance"] + own["log10_new"] + gains.get(r["pair"], 0))
+                     for r in pairs if bytes(r["first"]) == context)
+        assert chance + 10 ** (model.unknown + own["log10_new"]) == pytest.approx(1, abs=1e-6)
+
+
 def test_words_that_the_model_does_not_list_count_as_unknown(spark):
     docs = table(spark, [(1, prose(1)), (2, "heldout")])
     model = language_model.train_language_model(docs, F.col("doc_id") == 1)
