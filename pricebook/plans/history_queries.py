@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebook import schemas as S
+from pricebook.plans.loads import LoadInputs, append_history, history_rows
 from pricebook.sources.tables import read_tables
 
 _KEY = ["cspcid", "pid"]
@@ -55,6 +56,38 @@ def changes_between_lists(history: DataFrame) -> DataFrame:
                           F.col("new_price").cast(S.MONEY), pct.alias("change_pct"))
 
 
+def product_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dated versions of every product's attributes, from the stored history and all accepted files."""
+    t = read_tables(spark, base_dir)
+    inputs = LoadInputs(spark, t.workbooks, t.sheet_rows)
+    return versions_of_products(append_history(t.price_history, history_rows(inputs)))
+
+
+def versions_of_products(history: DataFrame) -> DataFrame:
+    """One row per product and period in which its listed attributes stayed the same.
+
+    A list date's value of an attribute is the greatest of its rows that is
+    neither NULL nor ''; without one the value of the product's previous date
+    holds. valid_to is the day before the next version, NULL for the last one;
+    last_listed is the version's last list date. Repeated rows and their order
+    do not matter. Rows are combined per product and date first, so the ordered
+    passes run over list dates, not over raw rows.
+    """
+    attributes = [c for c in S.HISTORY_COLUMNS if c not in ("price_date", *_KEY)]
+    value = {c: F.when(F.col(f"`{c}`").cast("string") != "", F.col(f"`{c}`")) for c in attributes}
+    listed = _keyed(history).groupBy(*_KEY, "price_date").agg(*[F.max(value[c]).alias(c) for c in attributes])
+    by_date = Window.partitionBy(*_KEY).orderBy("price_date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    listed = listed.select(*_KEY, "price_date", F.struct(*[F.last(F.col(f"`{c}`"), ignorenulls=True).over(so_far).alias(c)
+                                                           for c in attributes]).alias("state"))
+    listed = listed.select("*", F.lag("price_date").over(by_date).alias("date_before"), F.lag("state").over(by_date).alias("state_before"),
+                           F.max("price_date").over(Window.partitionBy(*_KEY)).alias("last_date"))
+    starts = listed.filter(F.col("date_before").isNull() | ~F.col("state").eqNullSafe(F.col("state_before")))
+    return starts.select(
+        *_KEY, F.col("price_date").alias("valid_from"), F.date_sub(F.lead("price_date").over(by_date), 1).alias("valid_to"),
+        F.coalesce(F.lead("date_before").over(by_date), "last_date").alias("last_listed"), "state.*")
+
+
 def history_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct history rows over all 13 columns (NULL equal to NULL), with their count."""
     h = read_tables(spark, base_dir).price_history

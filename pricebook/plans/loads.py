@@ -30,6 +30,9 @@ class LoadInputs:
     rows there are and whether a cell fails. Its verdicts (one row per file)
     are checkpointed. The loads then type the rows of accepted files as they
     read them, so no typed table is held in memory.
+
+    ``withdrawn`` may be set to files (workbook_id) whose rows the loads leave
+    out, while every file keeps the verdict that it has with them.
     """
 
     def __init__(self, spark: SparkSession, workbooks: DataFrame, sheet_rows: DataFrame,
@@ -46,12 +49,15 @@ class LoadInputs:
         stats = A.typing_stats(self.price_typed, self.promo_typed)
         self.verdicts = materialize(A.run_verdicts(manifest, stats))
         manifest.unpersist()
+        self.withdrawn: DataFrame | None = None
         self._files: dict[str, DataFrame] = {}
 
     def _accepted(self, typed: DataFrame, kind: str) -> DataFrame:
         if kind not in self._files:
             files = self.verdicts.filter(F.col("accepted") & (F.col("kind") == kind)).select(
                 "workbook_id", "batch_id", "arg_pos", "file_seq", "last_row")
+            if self.withdrawn is not None:
+                files = files.join(self.withdrawn, "workbook_id", "left_anti")
             if kind == SH.PROMO:
                 files = totals_before(files, "file_seq", "last_row", P.ROWS_BEFORE)
             self._files[kind] = broadcast_if_small(files.drop("last_row"), rows=self.n_files)
@@ -366,6 +372,12 @@ def catalog_diff(spark: SparkSession, base_dir: str) -> DataFrame:
             .filter(~F.col("old_value").eqNullSafe(F.col("new_value"))))
 
 
+def catalog_provenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The workbook and sheet row behind every catalog value that a catalog load sets."""
+    t, inputs = _inputs(spark, base_dir, kind=SH.PRICE)
+    return C.value_sources(t.product_catalog, inputs.price_rows())
+
+
 def null_key_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     """Catalog rows with an empty item or UPC before and after a full load, per description."""
     t, inputs = _inputs(spark, base_dir, kind=SH.PRICE)

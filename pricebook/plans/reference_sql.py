@@ -22,13 +22,14 @@ _PARTS = {
 for _name in ("header_check", "price_blank_filter", "promo_blank_filter", "price_projection", "hierarchy_split",
               "type_coercion", "promo_type_coercion", "duplicate_keys_in_file", "upc_conflicts",
               "late_file_report", "header_layouts", "null_key_growth", "bad_row_quarantine", "promo_lookup",
-              "promo_projection", "promo_projection_legacy", "province_tag", "promo_price_mismatches"):
+              "promo_projection", "promo_projection_legacy", "province_tag", "promo_price_mismatches",
+              "product_versions", "catalog_provenance"):
     _PARTS[_name] = ["accepted_rows", _name]
 # Statements over the stored tables alone.
 for _name in ("filename_date", "orphan_promotions", "legacy_promotions_as_current", "legacy_promotions_unmigrated",
               "prefix_delete", "add_columns", "top_promoted_items", "promo_repeated_keys", "history_dedup",
               "price_as_of", "price_changes", "savings_in_force_on", "apply_promotions", "lto_populate",
-              "stale_lto_audit", "province_mismatch_audit", "history_with_savings"):
+              "stale_lto_audit", "province_mismatch_audit", "history_with_savings", "legacy_migration"):
     _PARTS[_name] = [_name]
 
 

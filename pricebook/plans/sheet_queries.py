@@ -148,14 +148,18 @@ def redelivered_workbooks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted price files dated before a file applied earlier (the last load wins).
+    """Accepted price files dated before a file applied earlier (the last load wins)."""
+    t = read_tables(spark, base_dir)
+    return late_files(LoadInputs(spark, t.workbooks, t.sheet_rows).verdicts)
+
+
+def late_files(verdicts: DataFrame) -> DataFrame:
+    """Accepted price files with an older date than one before them in load order.
 
     A file is compared with the earlier files of its run, and with the newest
     date of every earlier run.
     """
-    t = read_tables(spark, base_dir)
-    inputs = LoadInputs(spark, t.workbooks, t.sheet_rows)
-    files = inputs.verdicts.filter(F.col("accepted") & (F.col("kind") == SH.PRICE)) \
+    files = verdicts.filter(F.col("accepted") & (F.col("kind") == SH.PRICE)) \
         .select("workbook_id", "path", "price_date", "batch_id", "arg_pos")
     runs = files.groupBy("batch_id").agg(F.max("price_date").alias("_newest"))
     earlier_runs = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)

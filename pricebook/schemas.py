@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 # Province code attached to every loaded catalog and promotion row, and the
 # code the older loader wrote.
 PROVINCE = "SK"
+OLD_PROVINCE = "SASK"
 
 # Price-sheet headers, in sheet-specification order, with the column each feeds.
 PRICE_HEADERS = [

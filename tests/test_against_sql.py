@@ -7,6 +7,7 @@ import pytest
 
 from pricebook.plans import history_queries as H
 from pricebook.plans import loads as L
+from pricebook.plans import migration
 from pricebook.plans import promo_queries as PQ
 from pricebook.plans import reference_sql
 from pricebook.plans import sheet_queries as SQ
@@ -53,6 +54,9 @@ JOBS = {
     "promo_projection_legacy": SQ.promo_projection_legacy,
     "province_tag": SQ.province_tag,
     "promo_price_mismatches": L.promo_price_mismatches,
+    "product_versions": H.product_versions,
+    "catalog_provenance": L.catalog_provenance,
+    "legacy_migration": migration.legacy_migration,
 }
 HEAVY = {"multi_file_load", "catalog_load", "catalog_upsert", "catalog_with_savings"}
 
