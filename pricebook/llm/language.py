@@ -23,10 +23,10 @@ from pyspark.sql import types as T
 from pricebook.llm.arrow import append_columns, text_only
 
 VOCABULARY = "piece_bpe_32k.model"
-LONGEST_PIECE = 8
-LONGEST_WORD = 24  # longer words are scored in parts of this length
-#: About so many documents train the models in all, none longer than SAMPLE_CHARS.
+TRAINING_PART = 24  # longer words of the training sample are learned in parts of this length
+#: About so many documents train the models in all, none longer than SAMPLE_CHARS, but no fewer than LEAST_DOCUMENTS a language.
 SAMPLE_DOCUMENTS = 6000
+LEAST_DOCUMENTS = 10
 SAMPLE_CHARS = 20_000
 ROUNDS = 3
 UNKNOWN = 1e-7  # probability of a character that is no piece, in every language
@@ -42,7 +42,7 @@ class Pieces:
     SLOT_BITS = 18
 
     def __init__(self, pieces: list[str]):
-        self.pieces = pieces
+        self.pieces, self.longest = pieces, max(map(len, pieces))
         codes = [self._hash(np.array([[ord(c) for c in p]], dtype=np.uint64)) for p in pieces]
         keys = np.array([int(c[0]) for c in codes], dtype=np.uint64)
         for salt in range(1, 1000, 2):  # two tables hold all pieces under one of the salts
@@ -79,7 +79,7 @@ class Pieces:
         size = np.array([len(w) for w in words])
         codes = np.array(words, dtype=f"U{size.max()}").view(np.uint32).reshape(len(words), -1).astype(np.uint64)
         h, found = np.zeros_like(codes), []
-        for n in range(1, min(LONGEST_PIECE, codes.shape[1]) + 1):
+        for n in range(1, min(self.longest, codes.shape[1]) + 1):
             h = (h[:, :codes.shape[1] - n + 1] + codes[:, n - 1:] + np.uint64(1)) * _STEP
             found.append(self.lookup(h))
         found[0] = np.where(found[0] == len(self.pieces), len(self.pieces) + 1, found[0])  # a lone character always fits
@@ -96,13 +96,39 @@ def forward(size: np.ndarray, found: list[np.ndarray], chance: np.ndarray) -> np
     return total
 
 
+def log_chances(size: np.ndarray, found: list[np.ndarray], chance: np.ndarray) -> np.ndarray:
+    """Logarithm of each whole word's probability under every language, over all ways to cut it.
+
+    Holds only as many of the forward sums as the longest piece is long. They
+    are scaled up now and then, so that words of any length keep a probability.
+    """
+    sums, scale = [np.ones((len(size), chance.shape[1]))], np.zeros((len(size), chance.shape[1]))
+    out, none = np.zeros_like(scale), len(chance) - 2
+    for end in range(1, size.max() + 1):
+        total = sums[-1] * chance[found[0][:, end - 1]]
+        for n in range(2, min(len(found), end) + 1):
+            piece = found[n - 1][:, end - n]
+            at = np.flatnonzero(piece != none)
+            if len(at):
+                total[at] += sums[-n][at] * chance[piece[at]]
+        sums = [*sums[1 - len(found):], total] if len(found) > 1 else [total]
+        done = size == end
+        out[done] = np.log(total[done]) + scale[done]
+        if end % 16 == 0:
+            ended = size <= end
+            total = np.where(ended[:, None], 1, total)
+            scale += np.log(total)
+            sums = [s / total for s in sums]
+    return out
+
+
 def _with_unknown(chance: np.ndarray) -> np.ndarray:
     return np.vstack([chance, np.zeros(chance.shape[1]), np.full(chance.shape[1], UNKNOWN)])
 
 
-def word_parts(word: str) -> list[str]:
+def training_parts(word: str) -> list[str]:
     word = "▁" + word
-    return [word[i:i + LONGEST_WORD] for i in range(0, len(word), LONGEST_WORD)]
+    return [word[i:i + TRAINING_PART] for i in range(0, len(word), TRAINING_PART)]
 
 
 def fit_chances(pieces: Pieces, counts: Counter, rounds: int = ROUNDS) -> np.ndarray:
@@ -148,14 +174,12 @@ class WordScores(dict):
             self.clear()
             self.rows = self.rows[:0]
             new = list(words)
-        new.sort(key=len)  # words of like length share a matrix
-        added = [self.rows]
-        for at in range(0, len(new), 5000):
-            own = new[at:at + 5000]
-            parts = [word_parts(w) for w in own]
-            size, found = self.pieces.lattice([p for ps in parts for p in ps])
-            logs = np.log(forward(size, found, self.chance)[size, np.arange(len(size))])
-            added.append(np.add.reduceat(logs, np.cumsum([0] + [len(p) for p in parts[:-1]])))
+        new.sort(key=len, reverse=True)  # words of like length share a matrix
+        added, at = [self.rows], 0
+        while at < len(new):
+            own = ["▁" + w for w in new[at:at + max(1, min(5000, 200_000 // len(new[at])))]]
+            added.append(log_chances(*self.pieces.lattice(own), self.chance))
+            at += len(own)
         self.update(zip(new, range(len(self), len(self) + len(new))))
         self.rows = np.concatenate(added)
 
@@ -200,27 +224,27 @@ def train_languages(docs: DataFrame, vocabulary: str | None = None) -> tuple[lis
     """Languages, pieces and their probabilities from docs with a text and a lang.
 
     A sample of about SAMPLE_DOCUMENTS, even over the languages and drawn by a
-    hash of the ids, is read; the model's size is that of the vocabulary.
+    hash of the ids, is read; the model has a probability per language and piece.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
     known = text_only(docs, "lang").where("lang is not null").where(F.length("text").between(1, SAMPLE_CHARS))
     sizes = docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    sizes = {r[0]: r[1] for r in sizes.limit(SAMPLE_DOCUMENTS // 10).collect()}
+    sizes = {r[0]: r[1] for r in sizes.collect()}
     if not sizes:
         return [], ["▁"], np.zeros((1, 0))
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, SAMPLE_DOCUMENTS / len(sizes) / n))])
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, max(LEAST_DOCUMENTS, SAMPLE_DOCUMENTS / len(sizes)) / n))])
     drawn = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)
     counts: dict[str, Counter] = {k: Counter() for k in sorted(sizes)}
     for lang, text in known.where(drawn).select("lang", "text").distinct().collect():
         counts[lang].update(_WORDS.findall(text.lower()))
     used = {c for own in counts.values() for w in own for c in w}
     pieces = sorted({p for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))
-                     and len(p := model.id_to_piece(i)) <= LONGEST_PIECE and p == p.lower() and used.issuperset(p.lstrip("▁"))})
+                     and (p := model.id_to_piece(i)) == p.lower() and used.issuperset(p.lstrip("▁"))})
     finder, chance = Pieces(pieces), []
     for own in counts.values():
         parts = Counter()
         for word, n in own.items():
-            for part in word_parts(word):
+            for part in training_parts(word):
                 parts[part] += n
         chance.append(fit_chances(finder, parts) if parts else np.full(len(pieces), 1 / len(pieces)))
     return list(counts), pieces, np.stack(chance, axis=1)

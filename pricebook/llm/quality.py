@@ -18,8 +18,11 @@ from pyspark.sql import types as T
 
 from pricebook.llm.arrow import append_columns, as_bytes, text_only
 
-#: From this many bytes on: lowest and highest allowed ratio of compressed to plain size.
-BANDS = ((0, 0.0, 9.0), (128, 0.35, 1.15), (256, 0.30, 1.05), (512, 0.28, 0.95), (1024, 0.25, 0.85), (4096, 0.20, 0.80))
+#: Median ratio of compressed to plain size that was measured on prose, for texts from this many bytes on.
+#: Shorter ones are not judged by their ratio.
+TYPICAL = ((128, 0.71), (256, 0.63), (512, 0.57), (1024, 0.51), (2048, 0.48), (4096, 0.45), (16384, 0.42))
+#: The band around it, as multiples of it.
+LOWEST, HIGHEST = 0.6, 1.4
 CHUNK_BYTES = 4096
 #: A text is rejected when more than this part of its chunks lies outside their band.
 BAD_CHUNKS = 0.3
@@ -39,9 +42,9 @@ COLUMNS = [
 ]
 
 
-def inside(size: int, ratio: float, bands=BANDS) -> bool:
-    low, high = next((low, high) for least, low, high in reversed(bands) if size >= least)
-    return low <= ratio <= high
+def inside(size: int, ratio: float) -> bool:
+    typical = next((typical for least, typical in reversed(TYPICAL) if size >= least), None)
+    return typical is None or LOWEST * typical <= ratio <= HIGHEST * typical
 
 
 def repeated_words(words: list[bytes]) -> int:

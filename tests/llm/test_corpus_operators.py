@@ -1,5 +1,6 @@
 """Corpus operators on small tables built here, odd rows included."""
 
+import base64
 import hashlib
 import os
 import random
@@ -210,6 +211,18 @@ def test_repetitive_and_random_texts_are_rejected(spark):
     assert got[2]["n_repeat_words"] == 420 and got[4]["word_chars"] == 2
 
 
+def test_bands_alone_reject_keyword_lists_and_encoded_data(spark):
+    """Made-up texts of enough words that seldom repeat three in a row."""
+    rng = random.Random(5)
+    tags = ["".join(rng.choices("abcdefghij", k=20)) for _ in range(40)]
+    listing = " ".join(rng.choices(tags, k=400))
+    encoded = " ".join(base64.b64encode(rng.randbytes(57)).decode() for _ in range(80))
+    half = prose(7, 1400) + " " + " ".join(base64.b64encode(rng.randbytes(57)).decode() for _ in range(110))
+    got = quality.judge_quality(table(spark, enumerate([prose(8, 900), listing, encoded, half]))).orderBy("doc_id").collect()
+    assert [r["base_failed"] for r in got] == [False] * 4
+    assert [r["kept"] for r in got] == [True, False, False, False]
+
+
 def test_repeated_words_are_counted_once():
     words = [b"a", b"b", b"c", b"a", b"b", b"c", b"x", b"y"]
     assert quality.repeated_words(words) == 6
@@ -335,6 +348,17 @@ def test_forward_sum_covers_all_ways_to_cut_a_word():
     size, found = language.Pieces(pieces).lattice(["▁abab", "▁ba", "▁"])
     got = language.forward(size, found, language._with_unknown(chance))[size, range(3), 0]
     assert got == pytest.approx([total("▁abab"), total("▁ba"), total("▁")])
+    assert np.exp(language.log_chances(size, found, language._with_unknown(chance)))[:, 0] == pytest.approx(got)
+
+
+def test_words_of_any_length_have_a_chance_under_every_language():
+    pieces = language.Pieces(["▁", "a", "b", "ab", "abababababab"])
+    chance = language._with_unknown(np.array([[0.1, 0.1], [0.2, 1e-6], [0.15, 0.2], [0.25, 1e-5], [0.3, 1e-9]]))
+    short, long = "▁" + "ab" * 20, "▁" + "ab" * 3000 + "?"
+    both = language.log_chances(*pieces.lattice([short, long]), chance)
+    alone = language.forward(*pieces.lattice([short]), chance)[len(short), 0]
+    assert np.exp(both[0]) == pytest.approx(alone, rel=1e-9)
+    assert np.isfinite(both).all() and (both[1] < 20 * both[0]).all()
 
 
 def test_languages_on_held_out_documents(spark, sf001):
