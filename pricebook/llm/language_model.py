@@ -311,10 +311,11 @@ def train_language_model(docs: DataFrame, training) -> LanguageModel:
     # Its logarithm is split into log P(word), a part of the context alone, and a gain that only pairs of the training texts have.
     new = STRENGTH + pair_discount * F.sum("mean_tables")
     contexts = stored(pairs.groupBy("context").agg(new.alias("new"), F.log10(new / (STRENGTH + F.sum("n"))).alias("log10_new")), "contexts")
-    seated = (F.col("n") - pair_discount * F.col("mean_tables")) / (F.col("new") * F.pow(F.lit(10.0), F.col("log10_chance")))
-    gains = pairs.join(contexts.select("context", "new"), "context").join(
-        fitted.select(F.col("code").alias("word"), "log10_chance"), "word").select(
-        pair_code(F.col("context"), F.col("word")).alias("pair"), F.log10(1 + seated).alias("gain"))
+    seated = pairs.select("context", "word", (F.col("n") - pair_discount * F.col("mean_tables")).alias("seated"))
+    shares = seated.join(contexts.select("context", "new"), "context").select(
+        pair_code(F.col("context"), F.col("word")).alias("pair"), "word", (F.col("seated") / F.col("new")).alias("share"))
+    gains = shares.join(fitted.select(F.col("code").alias("word"), "log10_chance"), "word").select(
+        "pair", F.log10(1 + F.col("share") / F.pow(F.lit(10.0), F.col("log10_chance"))).alias("gain"))
     scored = fitted.join(contexts.select(F.col("context").alias("code"), "log10_new"), "code", "left")
     return LanguageModel(stored(scored.select("word", "n", "log10_chance", F.coalesce("log10_new", F.lit(0.0)).alias("log10_new")), "scored_words"),
                          stored(gains, "gains"), tokens, distinct, unknown)
