@@ -1,11 +1,22 @@
 """Loads of many runs: few table versions on the way, and the state after every file. All rows are made up."""
 
+from collections import Counter
+from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from pricebook import schemas as S
+from pricebook.operators import promotions as P
 from pricebook.plans import replay as RP
 from pricebook.plans.versions import TableStore
 
+ORDER = "workbook_id long, batch_id long, arg_pos int, file_seq long, row_num int"
+
+
+def _bag(df, drop=()):
+    return Counter(tuple(r) for r in df.drop(*drop).collect())
+
 
 @pytest.mark.parametrize("job,table", [
     (RP.catalog_load_restart, "product_catalog"),
@@ -17,3 +28,26 @@ def test_a_load_writes_few_versions_however_many_runs(spark, sf0001, tmp_path, m
     entries = TableStore(spark, str(tmp_path)).entries(table)
     assert 1 <= len(entries) <= 2
     assert max(len(e["meta"]["workbook_ids"]) for e in entries) > 2
+
+
+def test_promotions_after_every_file(spark, tmp_path):
+    days = (date(2024, 1, 1), date(2024, 1, 31))
+    price = [None, Decimal("1.00000"), Decimal("2.00000"), Decimal("3.00000")]
+    target = spark.createDataFrame([(1, "SK", "a", *days, price[1], price[1]), (2, "SK", "a", *days, price[2], None),
+                                    (3, "SK", None, *days, price[1], None)], S.PROMO_SCHEMA)
+    files = {1: [("b", 1, None), ("b", 2, 2), ("a", 0, 3)], 2: [("b", 3, 0), (None, 1, 1)],
+             4: [("a", 3, 0), ("b", 0, 1), ("c", 1, 1), ("b", 0, 3)]}
+    rows = spark.createDataFrame(
+        [(f, 1, f, f, n + 2, "SK", item, *days, price[new], price[diff or 0])
+         for f, cells in files.items() for n, (item, new, diff) in enumerate(cells)],
+        f"{ORDER}, province string, cspcid string, date_from date, date_to date, new_price decimal(12,5), price_diff decimal(12,5)")
+    store = TableStore(spark, str(tmp_path))
+    states = P.update_matched(P.insert_missing(target, rows, by_file=True), rows, by_file=True)
+    store.commit_states("promotions", states, [{"state": f} for f in files])
+    current = target
+    for version, f in enumerate(files, 1):
+        own = rows.filter(f"file_seq = {f}")
+        current = P.insert_missing(P.update_matched(current, own), own).localCheckpoint()
+        assert _bag(store.read("promotions", version), ["id"]) == _bag(current, ["id"])
+    ids = [r.id for r in store.read("promotions").collect()]
+    assert len(ids) == len(set(ids))
