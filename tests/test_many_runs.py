@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from pricebook import schemas as S
+from pricebook.operators import catalog as C
 from pricebook.operators import promotions as P
 from pricebook.plans import replay as RP
 from pricebook.plans.versions import TableStore
@@ -51,3 +52,21 @@ def test_promotions_after_every_file(spark, tmp_path):
         assert _bag(store.read("promotions", version), ["id"]) == _bag(current, ["id"])
     ids = [r.id for r in store.read("promotions").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_catalog_after_every_file(spark, tmp_path):
+    def row(cspcid, pid, description, supplier, wholesale):
+        values = {"cspcid": cspcid, "pid": pid, "description": description, "supplier": supplier, "wholesale": wholesale and Decimal(wholesale),
+                  "price_date": date(2024, 1, 1), "group": "", "category": "", "province": "SK"}
+        return [values.get(c) for c in S.CATALOG_COLUMNS]
+
+    target = spark.createDataFrame([row("1", "A", "old", "x", 1), row("1", "A", None, "", None), row(None, "A", "n", None, 2)], S.CATALOG_SCHEMA)
+    files = {1: [row("2", "B", "", None, 3), row("2", "B", "new", "", None), row("1", None, "n", "", 1)],
+             3: [row("1", "A", "", "y", None), row("2", "B", "", "z", 4)],
+             4: [row("3", "C", None, "", None), row("1", "A", "last", None, 5), row("1", "A", "", None, 6)]}
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in S.CATALOG_SCHEMA)
+    rows = spark.createDataFrame([(f, 1, f, f, n + 2, *r) for f, rs in files.items() for n, r in enumerate(rs)], f"{ORDER}, {fields}").drop("lto")
+    store = TableStore(spark, str(tmp_path))
+    store.commit_states("product_catalog", C.upsert_by_file(target, rows), [{"state": f} for f in files])
+    for version, f in enumerate(files, 1):
+        assert _bag(store.read("product_catalog", version)) == _bag(C.upsert_catalog(target, rows.filter(f"file_seq <= {f}")))
