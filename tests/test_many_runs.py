@@ -22,6 +22,7 @@ def _bag(df, drop=()):
 @pytest.mark.parametrize("job,table", [
     (RP.catalog_load_restart, "product_catalog"),
     (RP.promo_load_restart, "promotions"),
+    (RP.history_load_restart, "price_history_part"),
 ])
 def test_a_load_writes_few_versions_however_many_runs(spark, sf0001, tmp_path, monkeypatch, job, table):
     monkeypatch.setattr(RP, "MOST_STEPS", 2)
