@@ -15,8 +15,8 @@ from pricebook.plans.versions import TableStore
 ORDER = "workbook_id long, batch_id long, arg_pos int, file_seq long, row_num int"
 
 
-def _bag(df, drop=()):
-    return Counter(tuple(r) for r in df.drop(*drop).collect())
+def _bag(df):
+    return Counter(tuple(r) for r in df.collect())
 
 
 @pytest.mark.parametrize("job,table", [
@@ -50,7 +50,7 @@ def test_promotions_after_every_file(spark, tmp_path):
     for version, f in enumerate(files, 1):
         own = rows.filter(f"file_seq = {f}")
         current = P.insert_missing(P.update_matched(current, own), own).localCheckpoint()
-        assert _bag(store.read("promotions", version), ["id"]) == _bag(current, ["id"])
+        assert _bag(store.read("promotions", version)) == _bag(current)
     ids = [r.id for r in store.read("promotions").collect()]
     assert len(ids) == len(set(ids))
 
