@@ -1,14 +1,16 @@
 """Loads of many runs: few table versions on the way, and the state after every file. All rows are made up."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricebook import schemas as S
 from pricebook.operators import catalog as C
 from pricebook.operators import promotions as P
+from pricebook.plans import loads
 from pricebook.plans import replay as RP
 from pricebook.plans.versions import TableStore
 
@@ -71,3 +73,16 @@ def test_catalog_after_every_file(spark, tmp_path):
     store.commit_states("product_catalog", C.upsert_by_file(target, rows), [{"state": f} for f in files])
     for version, f in enumerate(files, 1):
         assert _bag(store.read("product_catalog", version)) == _bag(C.upsert_catalog(target, rows.filter(f"file_seq <= {f}")))
+
+
+def test_typed_rows_are_stored_once_in_files_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(loads, "ROWS_PER_FILE", 50)
+    kinds = {1: ("price", S.PRICE_HEADERS), 2: ("promo", S.PROMO_HEADERS)}
+    workbooks = spark.createDataFrame(
+        [(i, 1, i, kind, f"{kind} 20260501.xlsx", True, datetime(2026, 5, 1)) for i, (kind, _) in kinds.items()], S.WORKBOOKS_SCHEMA)
+    cells = [(i, 1, list(headers)) for i, (_, headers) in kinds.items()] + [
+        (i, n, ["7" if h == headers[0] else None for h in headers]) for i, (_, headers) in kinds.items() for n in range(2, 202)]
+    inputs = loads.LoadInputs(spark, workbooks, spark.createDataFrame(cells, S.SHEET_ROWS_SCHEMA).coalesce(1))
+    for typed in (inputs.price_typed, inputs.promo_typed):
+        per_file = [r["count"] for r in typed.groupBy(F.input_file_name().alias("file")).count().collect()]
+        assert sum(per_file) == 200 and max(per_file) <= 50
