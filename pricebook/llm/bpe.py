@@ -182,6 +182,8 @@ class Encoder(dict):
         self.pairs = np.array(sorted(unions))
         self.unions = np.array([unions[p] for p in self.pairs.tolist()])
         self.byte_unions = self.union(*np.divmod(np.arange(1 << 16), 256), of_bytes=True)
+        self.sizes = np.zeros(self.none, dtype=np.int64)  # bytes of each token
+        self.sizes[list(ranks.values())] = [len(t) for t in ranks]
 
     def union(self, left: np.ndarray, right: np.ndarray, of_bytes: bool = False) -> np.ndarray:
         """The id of two tokens joined, or `none`."""
@@ -251,6 +253,24 @@ _encoders: dict[str, Encoder] = {}  # of this Python worker
 _tokens: dict[str, list] = {}
 
 
+def _worker_encoder(key: str, ranks) -> Encoder:
+    """The encoder that this worker keeps from one task to the next."""
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(ranks.value)
+    return _encoders[key]
+
+
+def _worker_tokens(key: str, ranks) -> list[bytes]:
+    """The bytes of every token, kept in the same way."""
+    if key not in _tokens:
+        _tokens.clear()
+        _tokens[key] = [b""] * (max(ranks.value.values()) + 1)
+        for token, rank in ranks.value.items():
+            _tokens[key][rank] = token
+    return _tokens[key]
+
+
 def _shared_ranks(spark: SparkSession, rank_file: str | None):
     """The vocabulary, whose size is fixed, sent once to every executor."""
     return spark.sparkContext.broadcast(read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)))
@@ -266,27 +286,22 @@ def encode_texts(docs: DataFrame, rank_file: str | None = None, offsets: bool =
     ranks, key = _shared_ranks(docs.sparkSession, rank_file), uuid.uuid4().hex
 
     def compute(batch):
-        if key not in _encoders:
-            _encoders.clear()
-            _encoders[key] = Encoder(ranks.value)
-        ids_of = _encoders[key].__getitem__
+        encoder = _worker_encoder(key, ranks)
         joined, (starts, stops), counts = split_texts([t or "" for t in batch.column("text").to_pylist()])
         pieces = [joined[a:b] for a, b in zip(starts.tolist(), stops.tolist())]
-        _encoders[key].learn(pieces)
+        encoder.learn(pieces)
         ids, first = [], 0
         for n in counts.tolist():
-            ids.append(b"".join(map(ids_of, pieces[first:first + n])))
+            ids.append(b"".join(map(encoder.__getitem__, pieces[first:first + n])))
             first += n
         out = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())]
         if offsets:
-            size = np.zeros(max(ranks.value.values()) + 1, dtype=np.int64)
-            size[list(ranks.value.values())] = [len(t) for t in ranks.value]
-            sizes = [size[np.frombuffer(x, "<u4")] for x in ids]
+            sizes = [encoder.sizes[np.frombuffer(x, "<u4")] for x in ids]
             out.append(pa.array([(np.cumsum(s) - s).astype("<u4").tobytes() for s in sizes], pa.binary()))
         return out
 
     fields = [T.StructField("n_tokens", T.LongType()), T.StructField("token_ids", T.BinaryType())]
-    return append_columns(docs, fields + [T.StructField("token_offsets", T.BinaryType())] * offsets, compute, drop, 1 << 20)
+    return append_columns(docs, fields + [T.StructField("token_offsets", T.BinaryType())] * offsets, compute, drop, 1 << 19)
 
 
 def decode_tokens(docs: DataFrame, rank_file: str | None = None, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -294,12 +309,7 @@ def decode_tokens(docs: DataFrame, rank_file: str | None = None, drop: tuple[str
     ranks, key = _shared_ranks(docs.sparkSession, rank_file), uuid.uuid4().hex
 
     def compute(batch):
-        if key not in _tokens:
-            _tokens.clear()
-            _tokens[key] = [b""] * (max(ranks.value.values()) + 1)
-            for token, rank in ranks.value.items():
-                _tokens[key][rank] = token
-        token = _tokens[key].__getitem__
+        token = _worker_tokens(key, ranks).__getitem__
         return [pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist()))
                           for x in batch.column("token_ids").to_pylist()], pa.binary())]
 

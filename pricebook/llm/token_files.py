@@ -50,7 +50,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class WordIds(dict):
     """Ids of words as bytes. The vocabulary's splits never cross white space, so words are encoded alone, once."""
 
-    MOST = 300_000
+    MOST = 150_000
 
     def __init__(self, vocabulary: bytes):
         super().__init__()
@@ -90,6 +90,17 @@ class WordIds(dict):
         return [whole[start:stop] for start, stop in zip([0, *stops], stops)]
 
 
+_words: dict[str, WordIds] = {}  # of this Python worker
+
+
+def _worker_words(key: str, vocabulary) -> WordIds:
+    """The ids that this worker keeps from one task to the next."""
+    if key not in _words:
+        _words.clear()
+        _words[key] = WordIds(vocabulary.value)
+    return _words[key]
+
+
 def _slot(a: np.ndarray, b: np.ndarray, level: int, size: int) -> np.ndarray:
     h = (a ^ (b * np.uint64(2 * level + 1))) * _MIX
     return ((h ^ (h >> np.uint64(31))) % np.uint64(size)).astype(np.int64)
@@ -174,17 +185,17 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = Non
     """
     spark = docs.sparkSession
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as content:
-        shared = spark.sparkContext.broadcast(content.read())
+        shared, key = spark.sparkContext.broadcast(content.read()), uuid.uuid4().hex
 
     def write(batches):
-        words = WordIds(shared.value)
+        words = _worker_words(key, shared)
         shard, name = TaskContext.get().partitionId(), f"ids-{uuid.uuid4().hex}"
         end = np.array([end_id], words.type).tobytes()
         store, path = _open(folder)
         store.create_dir(path)
         starts, last = [0], None
         with store.open_output_stream(f"{path}/{name}") as out:
-            for batch in (part for whole in batches for part in slices(whole, 4 << 20)):
+            for batch in (part for whole in batches for part in slices(whole, 1 << 20)):
                 runs = []
                 coded = words.encode(batch.column("text").cast(pa.binary()).to_pylist())
                 for a, b, ids in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), coded):

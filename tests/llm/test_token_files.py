@@ -1,10 +1,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pricebook.llm import bpe, token_files
 from pricebook.llm.token_files import END_OF_DOCUMENT, VOCABULARY, TokenReader, build_index, find_keys, read_token_files, write_token_files
 from pricebook.session import scratch_path
 
@@ -65,3 +67,16 @@ def test_perfect_hash_is_minimal_and_knows_its_keys():
     assert index["row"][slots].tolist() == found.tolist()
     with pytest.raises(ValueError):
         build_index(a[[1, 1]], b[[1, 1]], {})
+
+
+def test_workers_keep_their_vocabulary_from_one_task_to_the_next(spark, tmp_path):
+    def held(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(bpe._encoders)] * batch.num_rows), pa.array([len(token_files._words)] * batch.num_rows)],
+                                             names=["encoders", "words"])
+
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(8)], "doc_id long, text string").repartition(4)
+    bpe.encode_texts(docs).collect()
+    token_files.write_token_files(docs, str(tmp_path / "files"))
+    found = spark.range(0, 32, 1, 32).mapInArrow(held, "encoders long, words long").collect()
+    assert max(r["encoders"] for r in found) == 1 and max(r["words"] for r in found) == 1
