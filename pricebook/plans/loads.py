@@ -21,9 +21,10 @@ from pricebook.session import checkpoint_root, scratch_path, stored
 from pricebook.sources.tables import Tables, conform, read_tables
 
 ORDER_COLS = ["workbook_id", "batch_id", "arg_pos", "file_seq", "row_num"]
-#: Typed rows in one stored file. A task that reads them takes whole files, and few of
-#: them, so what it has to sort stays bounded however well the rows compress.
-ROWS_PER_FILE = 100_000
+#: Typed rows in one stored file. A task that reads them takes whole files, of which each
+#: counts as 4 MB at least (spark.sql.files.openCostInBytes), so about 30 files. What it has
+#: to sort thus stays bounded however many rows there are and however well they compress.
+ROWS_PER_FILE = 25_000
 
 
 class LoadInputs:

@@ -86,3 +86,9 @@ def test_typed_rows_are_stored_once_in_files_of_bounded_length(spark, monkeypatc
     for typed in (inputs.price_typed, inputs.promo_typed):
         per_file = [r["count"] for r in typed.groupBy(F.input_file_name().alias("file")).count().collect()]
         assert sum(per_file) == 200 and max(per_file) <= 50
+
+
+def test_a_task_takes_under_a_million_stored_typed_rows(spark):
+    # Spark deals out files until their bytes, with a cost for opening each, fill a partition.
+    partition, opening = (int(spark.conf.get(f"spark.sql.files.{name}").rstrip("bB")) for name in ("maxPartitionBytes", "openCostInBytes"))
+    assert loads.ROWS_PER_FILE * (partition // opening) < 1_000_000
