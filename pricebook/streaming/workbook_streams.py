@@ -16,6 +16,9 @@ it, so the final state equals the batch load whatever the arrival order.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,9 +30,12 @@ from pricebook.operators import sheets as SH
 from pricebook.plans.loads import LoadInputs
 from pricebook.plans.replay import history_with_parts
 from pricebook.plans.versions import TableStore
+from pricebook.session import stored
 from pricebook.sources.tables import conform
 
 LANDING_SCHEMA = T.StructType(S.WORKBOOKS_SCHEMA.fields + [T.StructField("run_files", T.IntegerType())])
+#: Most id ranges by which a batch's sheet rows are found.
+MOST_RANGES = 16
 
 
 class _RunTracker:
@@ -62,10 +68,26 @@ class _RunTracker:
         return self.arrivals().filter(F.col("batch_id").isin(runs)).select(*S.WORKBOOKS_SCHEMA.fieldNames())
 
 
-def _near(sheet_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """Sheet rows in the id range of some workbooks; the scan skips row groups outside it."""
-    low, high = workbooks.agg(F.min("workbook_id"), F.max("workbook_id")).first()
-    return sheet_rows.filter(F.col("workbook_id").between(low, high))
+def id_ranges(ids: list[int], most: int = MOST_RANGES) -> list[tuple[int, int]]:
+    """At most ``most`` ranges that hold all ids, cut where the ids lie furthest apart."""
+    ids = sorted(set(ids))
+    gaps = sorted(range(1, len(ids)), key=lambda i: ids[i - 1] - ids[i])[:most - 1]
+    starts = [0, *sorted(gaps)] if ids else []
+    return [(ids[a], ids[b - 1]) for a, b in zip(starts, [*starts[1:], len(ids)])]
+
+
+def _rows_of(sheet_rows: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """The sheet rows of some workbooks, stored in parts of about equal size.
+
+    The scan skips row groups outside a few id ranges: a run's price and
+    promotion files may have ids far apart, with most other workbooks between
+    them. The rows found may lie in one or two row groups, so they are
+    dealt out anew; else one task would type most of them.
+    """
+    ids = [r["workbook_id"] for r in workbooks.filter("workbook_id IS NOT NULL").select("workbook_id").collect()]
+    near = reduce(or_, [F.col("workbook_id").between(low, high) for low, high in id_ranges(ids)], F.lit(False))
+    rows = sheet_rows.filter(near & F.col("workbook_id").isin(ids))
+    return stored(rows.repartition("workbook_id", "row_num"), "sheet_rows")
 
 
 def _start(spark: SparkSession, landing_dir: str, state_dir: str, handler, max_files: int) -> None:
@@ -89,7 +111,7 @@ def stream_history(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
         if not todo:
             return
         workbooks = tracker.workbooks(todo)
-        inputs = LoadInputs(spark, workbooks, _near(sheet_rows, workbooks))
+        inputs = LoadInputs(spark, workbooks, _rows_of(sheet_rows, workbooks))
         rows = inputs.price_rows().select(*[F.col(f"`{c}`") for c in S.HISTORY_COLUMNS])
         version = len(tracker.store.entries("price_history_part")) + 1
         if rows.limit(1).count():
@@ -129,7 +151,7 @@ def stream_catalog(spark: SparkSession, landing_dir: str, sheet_rows: DataFrame,
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        return C.upsert_catalog(start, LoadInputs(spark, workbooks, _near(sheet_rows, workbooks)).price_rows())
+        return C.upsert_catalog(start, LoadInputs(spark, workbooks, _rows_of(sheet_rows, workbooks)).price_rows())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tracker.record(batch, batch_id)
@@ -147,7 +169,7 @@ def stream_promotions(spark: SparkSession, landing_dir: str, sheet_rows: DataFra
     tracker = _RunTracker(spark, state_dir)
 
     def apply(start: DataFrame, workbooks: DataFrame) -> DataFrame:
-        rows = LoadInputs(spark, workbooks, _near(sheet_rows, workbooks)).promo_rows()
+        rows = LoadInputs(spark, workbooks, _rows_of(sheet_rows, workbooks)).promo_rows()
         return P.upsert_promotions(start, rows)[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
